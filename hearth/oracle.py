@@ -35,7 +35,10 @@ def _norm(value):
         except (ValueError, AttributeError):
             pass
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat(sep=" ")
+        naive = value.replace(tzinfo=None)
+        if naive.time() == dt.time(0):
+            return naive.date().isoformat()
+        return naive.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat()
     if isinstance(value, (list, tuple)) or (hasattr(value, "tolist")):
