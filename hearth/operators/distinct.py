@@ -1,0 +1,33 @@
+"""Distinct counts: exact two-phase, and sketch-based with exact small counts.
+
+Exact: rows are first reduced to distinct (group, id) pairs by a partial
+aggregate (a client sending a tenth of all rows becomes one row per map task),
+then counted per group.
+
+Approximate: a HyperLogLog++ sketch per group gives bounded relative error;
+groups whose estimate is small are recounted exactly from their own rows, so
+small counts are never off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_counts(df: DataFrame, keys: Sequence[str], ident: str) -> DataFrame:
+    pairs = df.select(*keys, ident).filter(F.col(ident).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count("*").alias("n"))
+
+
+def approx_distinct_counts(df: DataFrame, keys: Sequence[str], ident: str, rsd: float = 0.01,
+                           exact_below: int = 400) -> DataFrame:
+    """keys + ``n`` (double): sketch estimate, or the exact count where the estimate < ``exact_below``."""
+    keys = list(keys)
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(ident, rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select(*keys)
+    exact = distinct_counts(df.join(small, keys, "left_semi"), keys, ident)
+    return (est.join(exact, keys, "left")
+            .select(*keys, F.coalesce(F.col("n"), F.col("est")).cast("double").alias("n")))

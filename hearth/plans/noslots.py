@@ -220,3 +220,26 @@ SELECT strftime(i.created_at AT TIME ZONE 'UTC', '%Y-%m') AS ns_month, coalesce(
 FROM items i JOIN lu ON lu.unit_id = i.unit_id WHERE i.created_at IS NOT NULL
 GROUP BY 1, lu.project, lu.neighbourhood, lu.status, i.visit_type
 """
+
+
+def noslot_failure_rate_weekly(spark: SparkSession, source: Catalog | str) -> DataFrame:
+    """Per Monday week: unmet-demand rows over slot-seeking attempts, per request type.
+
+    Both sides are already one row per week, so the full outer join is between
+    two small per-week tables.
+    """
+    from hearth.plans.product import slot_seekers_weekly
+
+    cat = open_catalog(spark, source)
+    noslot = noslot_incidents_weekly(spark, cat).select(
+        "week", F.col("sub_incidents").alias("sub_noslot"), F.col("onetime_incidents").alias("onetime_noslot"))
+    seekers = slot_seekers_weekly(spark, cat).select(
+        "week", F.col("sub_incidents").alias("sub_seekers"), F.col("onetime_incidents").alias("onetime_seekers"))
+    both = noslot.join(seekers, "week", "full")
+    z = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+         for c in ("sub_noslot", "sub_seekers", "onetime_noslot", "onetime_seekers")}
+    return both.select(
+        "week", z["sub_noslot"].alias("sub_noslot"), z["sub_seekers"].alias("sub_seekers"),
+        pct(z["sub_noslot"], z["sub_seekers"]).alias("sub_failure_pct"),
+        z["onetime_noslot"].alias("onetime_noslot"), z["onetime_seekers"].alias("onetime_seekers"),
+        pct(z["onetime_noslot"], z["onetime_seekers"]).alias("onetime_failure_pct"))
