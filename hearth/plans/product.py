@@ -30,7 +30,16 @@ def events(cat: Catalog) -> DataFrame:
                      parse_properties(F.col("properties")).alias("p"))
 
 
-_ev, _scope, _label = F.col("event"), F.col("p.scope"), F.col("p.label")
+def _ev():
+    return F.col("event")
+
+
+def _scope():
+    return F.col("p.scope")
+
+
+def _label():
+    return F.col("p.label")
 
 # --- review step ------------------------------------------------------------
 
@@ -40,7 +49,7 @@ REVIEW_STEP_SCOPE = "subscription-review-before-booking"
 def review_step_monthly_users(spark: SparkSession, source: Catalog | str, date_from: str | None = None,
                               date_to: str | None = None) -> DataFrame:
     """Monthly distinct users who viewed the review-before-booking step."""
-    rows = events(open_catalog(spark, source)).filter((_ev == "view") & (_scope == REVIEW_STEP_SCOPE))
+    rows = events(open_catalog(spark, source)).filter((_ev() == "view") & (_scope() == REVIEW_STEP_SCOPE))
     if date_from is not None:
         rows = rows.filter(F.col("ts") >= F.lit(instant(date_from)))
     if date_to is not None:
@@ -73,16 +82,16 @@ SIGNUP_STEPS = (
 
 def step_conditions() -> dict[str, Column]:
     """Per step, the row condition; steps are independent, not a sequence."""
-    view = _ev == "view"
+    view = _ev() == "view"
     return {
-        "view_bedrooms": view & (_scope == "register-how-many-bedrooms") & (F.col("p.$geoip_country_code") == "US"),
-        "view_bathrooms": view & (_scope == "register-how-many-bathrooms"),
-        "view_contact": view & (_scope == "register-contact-details"),
-        "view_building": view & (_scope == "register-building-details"),
-        "become_lead": (_ev == "register-init") & ~F.col("p.isTest").eqNullSafe("true"),
-        "choose_service": view & (_scope == "subscription-choose-service"),
-        "review_booking": view & (_scope == REVIEW_STEP_SCOPE),
-        "register_success": view & _scope.isin("register-success", "subscription-success"),
+        "view_bedrooms": view & (_scope() == "register-how-many-bedrooms") & (F.col("p.$geoip_country_code") == "US"),
+        "view_bathrooms": view & (_scope() == "register-how-many-bathrooms"),
+        "view_contact": view & (_scope() == "register-contact-details"),
+        "view_building": view & (_scope() == "register-building-details"),
+        "become_lead": (_ev() == "register-init") & ~F.col("p.isTest").eqNullSafe("true"),
+        "choose_service": view & (_scope() == "subscription-choose-service"),
+        "review_booking": view & (_scope() == REVIEW_STEP_SCOPE),
+        "register_success": view & _scope().isin("register-success", "subscription-success"),
     }
 
 
@@ -94,7 +103,7 @@ def _user_steps(rows: DataFrame, keys: list) -> DataFrame:
 
 def signup_funnel_monthly(spark: SparkSession, source: Catalog | str) -> DataFrame:
     """Monthly distinct users at each of the eight signup steps (one column per step)."""
-    rows = events(open_catalog(spark, source)).filter(_ev.isin(*FUNNEL_EVENTS))
+    rows = events(open_catalog(spark, source)).filter(_ev().isin(*FUNNEL_EVENTS))
     users = _user_steps(rows.withColumn("month", month_key("ts")), ["month"])
     return users.groupBy("month").agg(*[F.count_if(n).alias(n) for _, _, n in SIGNUP_STEPS])
 
@@ -121,7 +130,7 @@ FROM e GROUP BY 1
 
 def signup_funnel_monthly_approx(spark: SparkSession, source: Catalog | str, rsd: float = 0.01) -> DataFrame:
     """Monthly users per signup step from distinct-count sketches (exact for small counts)."""
-    rows = events(open_catalog(spark, source)).filter(_ev.isin(*FUNNEL_EVENTS)).withColumn("month", month_key("ts"))
+    rows = events(open_catalog(spark, source)).filter(_ev().isin(*FUNNEL_EVENTS)).withColumn("month", month_key("ts"))
     conds = step_conditions()
     matched = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in conds.items()]),
                        lambda x: x.isNotNull())
@@ -144,7 +153,7 @@ def signup_funnel_window(spark: SparkSession, source: Catalog | str, days: int =
     ev = events(cat)
     end = F.lit(instant(as_of)) if as_of is not None else cat.table("product_event").select(F.max("ts")).scalar()
     start = end - F.make_dt_interval(F.lit(int(days)))
-    rows = ev.filter(_ev.isin(*FUNNEL_EVENTS) & (F.col("ts") >= start) & (F.col("ts") <= end))
+    rows = ev.filter(_ev().isin(*FUNNEL_EVENTS) & (F.col("ts") >= start) & (F.col("ts") <= end))
     totals = _user_steps(rows, []).agg(*[F.count_if(n).alias(n) for _, _, n in SIGNUP_STEPS])
     stacked = ", ".join(f"{o}, '{name}', {col}" for o, name, col in SIGNUP_STEPS)
     long = totals.select(F.col("view_bedrooms").alias("_top"),
@@ -186,7 +195,7 @@ MAX_LOAD_MS = 60000.0
 
 def page_loads(cat: Catalog) -> DataFrame:
     """Performance events once per uuid with v = load time in ms, kept when 0 < v < 60000."""
-    perf = (events(cat).filter(_ev == "performance")
+    perf = (events(cat).filter(_ev() == "performance")
             .select("uuid", "ts", F.col("p.value").alias("raw")).dropDuplicates(["uuid"]))
     v = F.coalesce(F.col("raw").try_cast("double"), F.lit(0.0))
     return perf.select("ts", v.alias("v")).filter((F.col("v") > 0) & (F.col("v") < MAX_LOAD_MS))
@@ -269,9 +278,9 @@ LOGIN_EVENTS = ("$pageview", "customer-init")
 
 
 def _login_rate(cat: Catalog, period: Column, names: tuple[str, str, str, str]) -> DataFrame:
-    rows = events(cat).filter(_ev.isin(*LOGIN_EVENTS))
+    rows = events(cat).filter(_ev().isin(*LOGIN_EVENTS))
     per_user = rows.groupBy(period.alias("period"), "distinct_id").agg(
-        F.bool_or(_ev == "customer-init").alias("logged_in"))
+        F.bool_or(_ev() == "customer-init").alias("logged_in"))
     agg = per_user.groupBy("period").agg(F.count("*").alias("users"), F.count_if("logged_in").alias("logged"))
     key, users, logged, rate = names
     return agg.select(F.col("period").alias(key), F.col("users").alias(users), F.col("logged").alias(logged),
@@ -311,8 +320,8 @@ PLAN_LABELS = ("Proceed with Standard plan", "Proceed with Custom plan", "Procee
 
 def seeking_rows(cat: Catalog) -> DataFrame:
     """Slot-seeking events with kind 'onetime' or 'sub'."""
-    onetime = (_ev == "view") & (_scope == ONE_TIME_SCOPE)
-    sub = (_ev == "click") & _label.isin(*PLAN_LABELS)
+    onetime = (_ev() == "view") & (_scope() == ONE_TIME_SCOPE)
+    sub = (_ev() == "click") & _label().isin(*PLAN_LABELS)
     return (events(cat).filter(onetime | sub)
             .select("uuid", "ts", "distinct_id", F.when(onetime, F.lit("onetime")).otherwise(F.lit("sub")).alias("kind")))
 

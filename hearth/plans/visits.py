@@ -21,7 +21,8 @@ from hearth.functions.numeric import pct, ratio, round_half_up
 from hearth.plans.dims import DONE_STATUSES, VISIT_STATUSES, live_units, visits_in_scope
 from hearth.sources.catalog import Catalog, open_catalog
 
-_done = F.col("status").isin(*DONE_STATUSES)
+def _done():
+    return F.col("status").isin(*DONE_STATUSES)
 
 
 def _zero(col):
@@ -35,12 +36,12 @@ def visit_summary(spark: SparkSession, source: Catalog | str,
     """One row: visits by status and net USD revenue of finished/completed visits."""
     cat = open_catalog(spark, source)
     per_unit = (visits_in_scope(cat, filters).groupBy("unit_id").agg(
-        F.count_if(_done).alias("fc"),
+        F.count_if(_done()).alias("fc"),
         F.count_if(F.col("status") == "FINISHED").alias("fin"),
         F.count_if(F.col("status") == "COMPLETED").alias("comp"),
         F.count_if(F.col("status") == "PENDING").alias("pend"),
         F.count_if(F.col("status") == "CANCELLED").alias("canc"),
-        F.sum(F.when(_done, F.col("final_price"))).alias("price")))
+        F.sum(F.when(_done(), F.col("final_price"))).alias("price")))
     joined = per_unit.join(live_units(cat, filters), "unit_id")
     return joined.agg(
         _zero(F.sum("fc")).alias("finished_completed"),
@@ -72,11 +73,11 @@ def visit_monthly(spark: SparkSession, source: Catalog | str,
                   filters: FilterSpec | None = None) -> DataFrame:
     """Per visit month: counts, completion percentage, mean duration in minutes."""
     cat = open_catalog(spark, source)
-    timed = _done & (F.col("net_duration") > 0)
+    timed = _done() & (F.col("net_duration") > 0)
     per_unit = (visits_in_scope(cat, filters)
                 .withColumn("visit_month", month_key("visit_date"))
                 .groupBy("unit_id", "visit_month").agg(
-                    F.count_if(_done).alias("fc"),
+                    F.count_if(_done()).alias("fc"),
                     F.count_if(F.col("status") == "PENDING").alias("pend"),
                     F.count_if(F.col("status") == "CANCELLED").alias("canc"),
                     F.sum(F.when(timed, F.col("net_duration") * 60.0)).alias("mins"),
