@@ -14,6 +14,7 @@ table is the latest row per key (:func:`read_keyed_table`).
 
 from __future__ import annotations
 
+import os
 import uuid as _uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,21 @@ from hearth.streaming.events import typed_columns
 
 
 def event_stream(spark: SparkSession, source: Catalog | str, files_per_trigger: int | None = None) -> DataFrame:
-    """The raw product-event log as a file stream (oldest files first)."""
+    """The raw product-event log as a file stream (oldest files first).
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked out of its parent folder by name.
+    """
     cat = open_catalog(spark, source)
     reader = spark.readStream.schema(SCHEMAS["product_event"]).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     path = cat.path("product_event")
-    folder, _, name = path.rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
+    if local is not None and os.path.isfile(local):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str, once: bool):
