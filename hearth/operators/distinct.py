@@ -24,10 +24,17 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], ident: str) -> DataFrame
 
 def approx_distinct_counts(df: DataFrame, keys: Sequence[str], ident: str, rsd: float = 0.01,
                            exact_below: int = 400) -> DataFrame:
-    """keys + ``n`` (double): sketch estimate, or the exact count where the estimate < ``exact_below``."""
+    """keys + ``n`` (double): sketch estimate, or the exact count where the estimate < ``exact_below``.
+
+    The per-group estimates (one small row per group) are attached to the
+    rows; a single aggregate then counts distinct ids only where the
+    estimate is small (ids of large groups are masked to NULL, so each large
+    group contributes one row to the distinct step, not its users).
+    """
     keys = list(keys)
     est = df.groupBy(*keys).agg(F.approx_count_distinct(ident, rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select(*keys)
-    exact = distinct_counts(df.join(small, keys, "left_semi"), keys, ident)
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("n"), F.col("est")).cast("double").alias("n")))
+    small_id = F.when(F.col("est") < exact_below, F.col(ident))
+    counted = df.join(est, keys).groupBy(*keys).agg(F.first("est").alias("est"),
+                                                    F.count_distinct(small_id).alias("exact"))
+    return counted.select(*keys, F.when(F.col("est") < exact_below, F.col("exact"))
+                          .otherwise(F.col("est")).cast("double").alias("n"))
