@@ -24,11 +24,6 @@ def parse_properties(properties: Column) -> Column:
     return F.from_json(properties, PROPERTIES_SCHEMA)
 
 
-def number_or_null(text: Column) -> Column:
-    """A JSON number or numeric string as double, NULL otherwise."""
-    return F.expr("try_cast(NULL AS double)") if text is None else text.try_cast("double")
-
-
 def request_items(request: Column) -> Column:
     """Array of request elements; a bare object parses as a one-element array."""
     return F.from_json(request, REQUEST_SCHEMA)

@@ -27,11 +27,3 @@ def pct(num: Column, den: Column, scale: int = 1, half_even: bool = False) -> Co
     value = F.lit(100.0) * ratio(num, den)
     return round_half_even(value, scale) if half_even else round_half_up(value, scale)
 
-
-def count_where(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true (0 on empty input, never NULL)."""
-    return F.count_if(cond)
-
-
-def sum_where(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value))

@@ -2,7 +2,8 @@
 
 Order and failure policy:
 * every source table is read against its declared schema first (a missing
-  column or wrong type aborts before anything is written);
+  column or wrong type aborts before anything is written), and the load
+  profile of the sources is published next to the outputs;
 * each dataset is computed, counted, and written if it has rows (an empty
   result keeps the previous file);
 * a failure in a relational dataset aborts the run before the manifest;
@@ -99,6 +100,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
     cat = open_catalog(spark, source)
     for name in SCHEMAS:
         cat.table(name)
+    write_csv(quality.source_profile(spark, cat), f"{out_dir}/_source_profile.csv")
     report: list[tuple[str, int | None, bool]] = []
     for name, build in datasets(run_time):
         try:

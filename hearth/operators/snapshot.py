@@ -16,16 +16,12 @@ join that grows with months x history. Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import month_start
 
 
-def month_spine(first_month: Column, last_month: Column) -> Column:
-    return F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
-
-
 def monthly_changes(log: DataFrame, key: str, state: str, ts: str, tie: str) -> DataFrame:
     """Last (state, ts) per (key, month) among rows with a non-null state."""
     rows = log.filter(F.col(state).isNotNull()).withColumn("period", month_start(ts))
@@ -38,8 +34,3 @@ def monthly_changes(log: DataFrame, key: str, state: str, ts: str, tie: str) ->
         F.lead("period").over(w).alias("next_period"),
         F.lag(F.col("_last.state")).over(w).alias("prev_state"))
 
-
-def bounds(log: DataFrame, ts: str, as_of: Column) -> DataFrame:
-    """One row: first month over all rows and the month of ``as_of``."""
-    return log.agg(F.min(month_start(ts)).alias("first_month")).select(
-        "first_month", F.date_trunc("month", as_of).alias("last_month"))

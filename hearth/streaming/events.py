@@ -19,7 +19,8 @@ TYPED_COLUMNS = ("uuid", "event", "ts", "received_at", "distinct_id", "event_dat
                  "country", "value")
 
 
-def typed_columns(raw: DataFrame) -> list[Column]:
+def typed_columns() -> list[Column]:
+    """Typed event columns computed from the raw columns (works on batch and streaming frames)."""
     p = parse_properties(F.col("properties"))
     return [F.col("uuid"), F.col("event"), F.col("ts"), F.col("received_at"), F.col("distinct_id"),
             utc_day("ts").alias("event_date"), p["scope"].alias("scope"), p["label"].alias("label"),
@@ -39,7 +40,7 @@ def product_event_ingest(spark: SparkSession, source: Catalog | str) -> DataFram
     """Typed product events, one row per uuid (earliest arrival kept)."""
     raw = open_catalog(spark, source).table("product_event")
     first = first_arrivals(raw)
-    return first.select(*typed_columns(first))
+    return first.select(*typed_columns())
 
 
 def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> int:

@@ -70,7 +70,7 @@ def stream_event_table(spark: SparkSession, source: Catalog | str, out_dir: str
     """
     base = _workdir(spark, "product_events", out_dir)
     stream = event_stream(spark, source).dropDuplicates(["uuid"])
-    writer = (stream.select(*typed_columns(stream)).writeStream.format("parquet")
+    writer = (stream.select(*typed_columns()).writeStream.format("parquet")
               .partitionBy("event_date").option("path", f"{base}/table"))
     return base, _run(writer, f"{base}/checkpoint", once)
 

@@ -69,6 +69,7 @@ def test_refresh_writes_every_dataset_then_manifest(spark, sf0001, tmp_path):
     for r in report:
         if r.written:
             assert glob.glob(f"{out}/{r.dataset}.*/part-*"), r.dataset
+    assert glob.glob(f"{out}/_source_profile.csv/part-*")
     stamp = json.loads(open(glob.glob(f"{out}/last_updated.json/part-*")[0]).read())["updated_at"]
     assert stamp.endswith("Z")
     rerun = {(r[0], r[1]) for r in refresh_all(spark, sf0001, out)}
