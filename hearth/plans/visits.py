@@ -182,7 +182,7 @@ pairs AS (
   WHERE v.status IN ('FINISHED','COMPLETED','PENDING','CANCELLED'))
 SELECT visit_month,
        round(count(task_id)::DOUBLE / nullif(count(DISTINCT visit_id), 0), 2) AS avg_tasks_per_visit,
-       round(avg(price_usd), 2) AS avg_visit_price
+       round(avg(price_usd)::DECIMAL(38, 9), 2)::DOUBLE AS avg_visit_price
 FROM pairs GROUP BY visit_month
 """
 
