@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.storage import fresh_path, keep
@@ -56,7 +56,7 @@ def grow_directory(sizes: np.ndarray, capacity: int) -> Directory:
         first = np.where(full[first] & (np.arange(len(first)) - first >= half), first + half, first)
 
 
-def normalized(text: str) -> F.Column:
+def normalized(text: str) -> Column:
     """The text with each run of ASCII white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
