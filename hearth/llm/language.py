@@ -194,15 +194,16 @@ def learn_languages(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
     return LanguageModel(languages, pieces, p)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add lang_pred and score to each row, from its whole text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", *,
+                       prediction_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
+    """Add the predicted language and its score to each row, from its whole text alone.
 
-    ``score`` is the probability of the predicted language among the learned ones.
+    The score is the probability of the predicted language among the learned ones.
     Null texts, texts without a letter, and all texts if no language is learned get
-    ``und`` with score 0. Columns named lang_pred or score are replaced.
+    ``und`` with score 0. Columns that have the names of the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score", "_letters")
+    docs = docs.drop(prediction_column, score_column, "_letters")
     kept = docs.columns
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +221,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                 none = ~batch.column("_letters").fill_null(False).to_numpy(zero_copy_only=False)
                 best[none], score[none] = len(languages), 0
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), names.take(pa.array(best)), pa.array(score)],
-                                             names=[*kept, "lang_pred", "score"])
+                                             names=[*kept, prediction_column, score_column])
 
-    fields = [*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields = [*docs.schema.fields, T.StructField(prediction_column, T.StringType()), T.StructField(score_column, T.DoubleType())]
     return docs.withColumn("_letters", _has_letter(F.col(text_column))).mapInArrow(identify, T.StructType(fields))
 
 

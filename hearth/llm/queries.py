@@ -16,6 +16,7 @@ from hearth.llm.exact_dedup import find_copies
 from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
 from hearth.llm.mixing import mix_sources
+from hearth.llm.near_dedup import find_near_copies
 from hearth.llm.neighbours import nearest
 from hearth.llm.quality import learn_quality, score_quality
 from hearth.llm.storage import fresh_path
@@ -77,3 +78,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
     return remove_shared_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents whose shingle sets overlap by 85 percent or more."""
+    return find_near_copies(spark.read.parquet(f"{tables}/documents.parquet"))
