@@ -120,7 +120,7 @@ def _rare_shingles(counts: np.ndarray, percent: int):
         for batch in batches:
             lists, asks = batch.column("shingles"), batch.column("asks").to_pylist()
             flat, starts = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            held: list[tuple[int, np.ndarray, int, bool]] = []
+            held: list[tuple[int, np.ndarray, int, bool]] = []  # set, shingles, class of the other size, whether it looks for others
             for i, ask in enumerate(asks):
                 own = flat[starts[i]:starts[i + 1]]
                 n = len(own)
@@ -135,7 +135,7 @@ def _rare_shingles(counts: np.ndarray, percent: int):
             i, other, ask = (np.repeat([x[k] for x in held], sizes) for k in (0, 2, 3))
             yield pa.record_batch({"node": batch.column("node").take(pa.array(i, pa.int64())), "component": batch.column("component").take(pa.array(i, pa.int64())),
                                    "shingle": pa.array(np.concatenate([x[1] for x in held]) if held else [], pa.int64()),
-                                   "size_class": pa.array(other, pa.int32()), "asks": pa.array(ask, pa.bool_())})
+                                   "size_class": pa.array(other, pa.int32()), "looks": pa.array(ask, pa.bool_()), "asks": batch.column("asks").take(pa.array(i, pa.int64()))})
 
     return rows
 
@@ -183,10 +183,10 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     slot = F.explode(F.transform("shingles", lambda x: F.shiftrightunsigned(x, 46))).alias("slot")
     for n, count in open_sets.select(slot).groupBy("slot").count().collect():
         counts[n] = count
-    keys = keep(open_sets.mapInArrow(_rare_shingles(counts, percent), "node long, component long, shingle long, size_class int, asks boolean"), "rare-shingles")
-    asking = keys.where("asks").select("shingle", "size_class", F.col("node").alias("a"), F.col("component").alias("a_component"))
-    asked = keys.where("NOT asks").select("shingle", "size_class", F.col("node").alias("b"), F.col("component").alias("b_component"))
-    hidden = asking.join(asked, ["shingle", "size_class"]).where("a_component != b_component") \
+    keys = keep(open_sets.mapInArrow(_rare_shingles(counts, percent), "node long, component long, shingle long, size_class int, looks boolean, asks boolean"), "rare-shingles")
+    asking = keys.where("looks").select("shingle", "size_class", F.col("node").alias("a"), F.col("component").alias("a_component"))
+    asked = keys.where("NOT looks").select("shingle", "size_class", F.col("node").alias("b"), F.col("component").alias("b_component"), "asks")
+    hidden = asking.join(asked, ["shingle", "size_class"]).where("a_component != b_component AND (a < b OR NOT asks)") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     components = connected_components(links.union(_confirmed(hidden, sets, percent)))
 
