@@ -87,7 +87,7 @@ def split_spaced_words(texts: pa.Array) -> Words:
     return _encode(data, np.flatnonzero(begins), offsets)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``most_bytes`` of text each, or one row."""
     for batch in batches:
         if not batch.num_rows:
