@@ -13,6 +13,7 @@ import hashlib
 import heapq
 from array import array
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.llm.words import gather, in_slices, split_spaced_words
+from hearth.llm.words import SPACE, gather, in_slices, split_spaced_words
 
 #: The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 900_000
 
 
 class PerfectHash:
@@ -90,57 +91,64 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that isn't a token: merge neighbours of the lowest rank, leftmost first."""
-        size, ranks = len(piece), self.ranks
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [ranks.get(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
-        heap = [r * size + i for i, r in enumerate(pair) if r >= 0]
+        size, rank_of, push, pop = len(piece), self.ranks.get, heapq.heappush, heapq.heappop
+        after, before = [*range(1, size + 2)], [*range(-1, size)]
+        pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)]
+        pair.append(None)
+        heap = [r * size + i for i, r in enumerate(pair) if r is not None]
         heapq.heapify(heap)
         while heap:
-            rank, i = divmod(heapq.heappop(heap), size)
+            rank, i = divmod(pop(heap), size)
             if pair[i] != rank:
                 continue  # one of the two has been merged with another neighbour
             gone = after[i]
             after[i] = end = after[gone]
-            pair[gone] = -1
+            pair[gone] = pair[i] = None
             if end < size:
                 before[end] = i
-                pair[i] = r = ranks.get(piece[i:after[end]], -1)
-                if r >= 0:
-                    heapq.heappush(heap, r * size + i)
-            else:
-                pair[i] = -1
+                pair[i] = r = rank_of(piece[i:after[end]])
+                if r is not None:
+                    push(heap, r * size + i)
             if (left := before[i]) >= 0:
-                pair[left] = r = ranks.get(piece[left:end], -1)
-                if r >= 0:
-                    heapq.heappush(heap, r * size + left)
+                pair[left] = r = rank_of(piece[left:end])
+                if r is not None:
+                    push(heap, r * size + left)
         ids, i = [], 0
         while i < size:
-            ids.append(ranks[piece[i:after[i]]])
+            ids.append(rank_of(piece[i:after[i]]))
             i = after[i]
         return ids
 
-    def encode_word(self, word: bytes) -> bytes:
-        """Ids of a word and the white space before it, as unsigned 32-bit integers."""
-        ids = array("I")
-        for piece in regex.findall(self.pattern, word.decode()):
-            key = piece.encode()
-            n = self.whole.find(key)
-            if n is None:
-                ids.extend(self.merge(key))
-            else:
-                ids.append(self.ids[n])
-        return ids.tobytes()
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word and the white space before it, as unsigned 32-bit integers.
+
+        Pre-tokens never reach from a letter or sign to the white space after it. Words
+        that begin with white space and end without can so be cut in one go.
+        """
+        known: dict[bytes, list[int]] = {}
+        joined = [SPACE[word[0]] and not word[-4:].decode(errors="ignore")[-1:].isspace() for word in words]
+        pieces = iter(regex.findall(self.pattern, b"".join(compress(words, joined)).decode()))
+        for word, together in zip(words, joined, strict=True):
+            ids, left = array("I"), len(word)
+            own = pieces if together else iter(regex.findall(self.pattern, word.decode()))
+            while left:
+                piece = next(own).encode()
+                left -= len(piece)
+                if (found := known.get(piece)) is None:
+                    n = self.whole.find(piece)
+                    known[piece] = found = self.merge(piece) if n is None else [self.ids[n]]
+                ids.extend(found)
+            yield ids.tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start; null counts as empty."""
         words = split_spaced_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        known, coded = self.known, []
-        for word in words.unique.to_pylist():
-            if (ids := known.get(word)) is None:
-                known[word] = ids = self.encode_word(word)
-            coded.append(ids)
+        unique = words.unique.to_pylist()
+        new = [word for word in unique if word not in self.known]
+        self.known.update(zip(new, self.encode_words(new), strict=True))
+        coded = [*map(self.known.__getitem__, unique)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         ids = gather(np.frombuffer(b"".join(coded), np.uint32), np.cumsum(lengths) - lengths, lengths, words.codes)
         return ids, np.concatenate([[0], np.cumsum(lengths[words.codes])])[words.bounds]
