@@ -2,16 +2,18 @@
 
 A folder holds one pair of files for each range of documents. ``*.tokens.arrow``
 has the ids of the range's documents end to end, cut into sequences of equal
-length: column ``ids`` and column ``mask`` are fixed-size lists, and ``mask`` is 0
-where the last sequence is padded. ``*.documents.arrow`` has the id and the number
+length: column ``ids`` and column ``mask`` are fixed-size lists, and ``mask`` is false
+where the last sequence is padded. Ids take two bytes if the vocabulary allows it. ``*.documents.arrow`` has the id and the number
 of tokens of each document. Memory-mapped, any sequence is a view of the file.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import Any
 
@@ -25,18 +27,42 @@ from pyspark.sql import functions as F
 from hearth.llm.storage import keep
 from hearth.llm.words import gather, in_slices, split_words
 
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
 class WordEncoder:
-    """Ids by a tokenizer that drops white space and never joins words, so that each distinct word is encoded once."""
+    """Ids by a tokenizer that drops white space and case and keeps letters and signs apart.
+
+    Each distinct word can so be encoded once.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
-        self.json, self.tokenizer, self.known = tokenizer_json, None, {}
+        self.json, self.tokenizer, self.model, self.known = tokenizer_json, None, None, {}
+        self.id_type = np.uint16 if max(json.loads(tokenizer_json)["model"]["vocab"].values()) < 1 << 16 else np.uint32
 
     def __getstate__(self) -> dict:
-        return {"json": self.json, "tokenizer": None, "known": {}}
+        return self.__dict__ | {"tokenizer": None, "model": None, "known": {}}
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """An ASCII word in lower case, apart from the signs that end it: the tokenizer does the same."""
+        if not word.isascii():
+            return (word,)
+        word = word.lower()
+        stem = word.rstrip(".,!?;:")
+        return (stem, word[len(stem):]) if stem != word and stem[-1:].isalnum() else (word,)
+
+    def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
+        """Plain letters need no normalizing and go to the tokenizer's model at once."""
+        plain = {p for p in parts if p.isascii() and p.isalpha()}
+        coded = {p: array("I", [t.id for t in self.model.tokenize(p)]).tobytes() for p in plain}
+        others = list(parts - plain)
+        for start in range(0, len(others), 10_000):
+            part = others[start:start + 10_000]
+            for text, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                coded[text] = array("I", found.ids).tobytes()
+        return coded
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end_id`` after each, and where each text's ids start."""
@@ -46,15 +72,14 @@ class WordEncoder:
 
             self.tokenizer = Tokenizer.from_str(self.json)
             self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+            self.model = self.tokenizer.model
         words = split_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         unique = words.unique.to_pylist()
-        new = [w for w in unique if w not in self.known]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(coded.ids, np.uint32).tobytes()
+        new = {w: self._parts(w.decode()) for w in unique if w not in self.known}
+        parts = self._encode_parts({part for both in new.values() for part in both})
+        self.known.update((w, b"".join(map(parts.__getitem__, both))) for w, both in new.items())
         coded = [*map(self.known.__getitem__, unique), np.uint32(end_id).tobytes()]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         codes = np.insert(words.codes, words.bounds[1:], len(unique))
@@ -63,8 +88,8 @@ class WordEncoder:
         return ids, np.concatenate([[0], np.cumsum(lengths[codes])])[bounds]
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def sequence_schema(length: int, id_type: type) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def open_sequences(path: str) -> pa.Table:
@@ -75,8 +100,9 @@ def open_sequences(path: str) -> pa.Table:
 
 
 def sequence(table: pa.Table, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence, without a copy."""
-    return tuple(table.column(c).slice(number, 1).chunk(0).flatten().to_numpy() for c in ("ids", "mask"))
+    """Ids of one sequence, without a copy, and its mask, which the file holds as bits."""
+    ids, mask = (table.column(c).slice(number, 1).chunk(0).flatten() for c in ("ids", "mask"))
+    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
 
 def _writer(folder: str, encoder: Any, end_id: int, length: int, batch_rows: int):
@@ -87,7 +113,8 @@ def _writer(folder: str, encoder: Any, end_id: int, length: int, batch_rows: int
         files.create_dir(base)
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}"  # a repeated attempt writes files of its own; only the one that ends is listed
-        schema, rest, total, documents = sequence_schema(length), np.zeros(0, np.uint32), 0, 0
+        id_type = encoder.value.id_type
+        schema, rest, total, documents = sequence_schema(length, id_type), np.zeros(0, id_type), 0, 0
         with (files.open_output_stream(f"{base}/{name}.tokens.arrow") as a, pa.ipc.new_stream(a, schema) as tokens,
               files.open_output_stream(f"{base}/{name}.documents.arrow") as b, pa.ipc.new_stream(b, _DOCUMENTS) as index):
 
@@ -98,14 +125,14 @@ def _writer(folder: str, encoder: Any, end_id: int, length: int, batch_rows: int
             for batch in in_slices(batches, "text"):
                 ids, bounds = encoder.value.encode(batch.column("text"), end_id)
                 index.write_batch(pa.record_batch([batch.column("doc_id"), pa.array(np.diff(bounds))], schema=_DOCUMENTS))
-                total, documents, rest = total + len(ids), documents + batch.num_rows, np.concatenate([rest, ids])
+                total, documents, rest = total + len(ids), documents + batch.num_rows, np.concatenate([rest, ids.astype(id_type)])
                 whole = length * batch_rows
                 for start in range(0, len(rest) - whole + 1, whole):
-                    put(rest[start:start + whole], np.ones(whole, np.uint8))
+                    put(rest[start:start + whole], np.ones(whole, bool))
                 rest = rest[len(rest) // whole * whole:]
             if len(rest):
                 padded = -len(rest) % length
-                put(np.pad(rest, (0, padded)), np.pad(np.ones(len(rest), np.uint8), (0, padded)))
+                put(np.pad(rest, (0, padded)), np.arange(len(rest) + padded) < len(rest))
         if documents:
             yield pa.record_batch({"shard": [shard], "file": [f"{folder}/{name}"], "n_tokens": [total], "n_documents": [documents]})
 
@@ -141,7 +168,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = documents.column("n_tokens").to_numpy()
             sums, n, left, crc = np.zeros(len(lengths), np.int64), 0, lengths[0], 0
             for ids, mask in zip(*(open_sequences(f"{file}.tokens.arrow").column(c).chunks for c in ("ids", "mask")), strict=True):
-                data = memoryview(ids.flatten().to_numpy()[mask.flatten().to_numpy().astype(bool)]).cast("B")
+                data = memoryview(ids.flatten().to_numpy()[mask.flatten().to_numpy(zero_copy_only=False)].astype(np.uint32)).cast("B")
                 at = 0
                 while at < len(data):  # a document may go on in the next batch
                     part = min(int(left) * 4, len(data) - at)
