@@ -33,21 +33,21 @@ class FilterSpec:
 
     @property
     def has_dates(self) -> bool:
-        return self.date_from is not None or self.date_to is not None
+        return bool(self.date_from or self.date_to)
 
     def date_condition(self, col: Column) -> Column | None:
         parts = []
-        if self.date_from is not None:
+        if self.date_from:
             parts.append(col >= F.lit(instant(self.date_from)))
-        if self.date_to is not None:
+        if self.date_to:
             parts.append(col <= F.lit(instant(self.date_to)))
         return reduce(lambda a, b: a & b, parts) if parts else None
 
     def unit_condition(self, project: Column, neighbourhood: Column, status: Column) -> Column | None:
         parts = []
-        if self.project is not None and self.project != "all":
+        if self.project and self.project != "all":
             parts.append(project == F.lit(self.project))
-        if self.neighbourhood is not None and self.neighbourhood != "all":
+        if self.neighbourhood and self.neighbourhood != "all":
             parts.append(neighbourhood == F.lit(self.neighbourhood))
         sub = (self.sub_type or "").lower()
         if sub == "recurring":

@@ -24,6 +24,7 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column, scale: int = 1, half_even: bool = False) -> Column:
-    value = F.lit(100.0) * ratio(num, den)
+    # Multiplied first: 23 of 80 is 28.75 exactly, while 100 * (23 / 80) falls just below.
+    value = ratio(F.lit(100.0) * num, den)
     return round_half_even(value, scale) if half_even else round_half_up(value, scale)
 

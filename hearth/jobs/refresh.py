@@ -37,6 +37,8 @@ JSON_DATASETS = {
     "review_sentiment_counts", "rating_star_distribution", "noslot_summary", "noslot_incidents_summary",
     "filters_document", "slot_seekers_all_time",
 }
+# Grows with the units served: written by many tasks, in no order.
+MANY_ROWS = {"unit_funnel_extract"}
 PRODUCT_DATASETS = {
     "page_load_daily_quantiles", "login_rate_daily", "review_step_monthly_users", "signup_funnel_monthly",
     "slot_seekers_monthly", "slot_seekers_all_time", "slot_seekers_weekly",
@@ -98,19 +100,25 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
     """Recompute and write every dataset; returns (dataset, row_count, written) per dataset."""
     run_time = as_of or dt.datetime.now(dt.timezone.utc)
     cat = open_catalog(spark, source)
-    for name in SCHEMAS:
+    relational = [name for name in SCHEMAS if name != "product_event"]
+    for name in relational:
         cat.table(name)
-    write_csv(quality.source_profile(spark, cat), f"{out_dir}/_source_profile.csv")
+    try:
+        write_csv(quality.source_profile(spark, cat), f"{out_dir}/_source_profile.csv")
+    except Exception:  # an event log that can't be read must not stop the relational datasets
+        write_csv(quality.source_profile(spark, cat, relational), f"{out_dir}/_source_profile.csv")
     report: list[tuple[str, int | None, bool]] = []
     for name, build in datasets(run_time):
         try:
             result = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
             rows = result.count()
             if rows > 0:
+                if name not in MANY_ROWS:
+                    result = result.orderBy(*[c for c, kind in result.dtypes if not kind.startswith("map")])
                 if name in JSON_DATASETS:
                     write_json(result, f"{out_dir}/{name}.json")
                 else:
-                    write_csv(result, f"{out_dir}/{name}.csv")
+                    write_csv(result, f"{out_dir}/{name}.csv", one_file=name not in MANY_ROWS)
             result.unpersist()
             report.append((name, rows, rows > 0))
         except Exception:

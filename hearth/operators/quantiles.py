@@ -11,8 +11,8 @@ holding a group's values in one buffer. Here the work stays partitioned:
 3. only rows of those few buckets are re-read and counted per distinct
    value, and running counts inside each bucket give the exact value at
    each rank;
-4. the two neighbouring order statistics are interpolated as
-   ``lo * (1 - d) + hi * d`` with ``d`` the fractional part of the position.
+4. the two neighbouring order statistics are interpolated with whole-number
+   weights, so that a result half-way between two whole values is exact.
 
 Repeated values collapse into counts at every step, so a heavy hitter costs
 one row, not millions.
@@ -26,10 +26,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PARTS = 10_000  # fractions are whole numbers of ten-thousandths
+
+
+def _position(n: Column, fraction: float) -> tuple[Column, Column]:
+    """Rank below the wanted position, and the position's distance from it in PARTS."""
+    at = (n - 1).cast("long") * round(fraction * PARTS)
+    return F.floor(at / PARTS).cast("long"), at % PARTS
+
+
 def _ranks(n: Column, fractions: Sequence[float]) -> Column:
-    pos = [F.lit(float(p)) * (n - 1) for p in fractions]
-    return F.array_distinct(F.array(*[F.floor(x).cast("long") for x in pos],
-                                    *[F.ceil(x).cast("long") for x in pos]))
+    places = [_position(n, p) for p in fractions]
+    return F.array_distinct(F.array(*[low for low, _ in places],
+                                    *[low + (rest > 0).cast("long") for low, rest in places]))
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float],
@@ -62,11 +71,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, fractions:
                                  F.first("_n").alias("_n"))
     out = []
     for p, name in zip(fractions, names):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        low = F.element_at("_m", F.floor(pos).cast("long"))
-        high = F.element_at("_m", F.ceil(pos).cast("long"))
-        frac = pos - F.floor(pos)
-        out.append((low * (F.lit(1.0) - frac) + high * frac).alias(name))
+        low, rest = _position(F.col("_n"), p)
+        high = low + (rest > 0).cast("long")
+        out.append(((F.element_at("_m", low) * (PARTS - rest) + F.element_at("_m", high) * rest) / PARTS).alias(name))
     return at.select(*keys, *out, "_n")
 
 

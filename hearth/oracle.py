@@ -66,7 +66,7 @@ def _close(a, b, tol):
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)))
+        return abs(float(a) - float(b)) <= tol + 1e-9 * abs(float(a))
     return a == b
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hearth.functions.calendar import instant, month_key, utc_day, week_key
 from hearth.functions.jsonprops import parse_properties
 from hearth.functions.numeric import pct, round_half_even
-from hearth.operators.distinct import approx_distinct_counts
 from hearth.operators.quantiles import approx_percentiles, exact_percentiles
 from hearth.sources.catalog import Catalog, open_catalog
 
@@ -128,19 +127,12 @@ FROM e GROUP BY 1
 """
 
 
-def signup_funnel_monthly_approx(spark: SparkSession, source: Catalog | str, rsd: float = 0.01) -> DataFrame:
-    """Monthly users per signup step from distinct-count sketches (exact for small counts)."""
+def signup_funnel_monthly_approx(spark: SparkSession, source: Catalog | str, sketch_bits: int = 14) -> DataFrame:
+    """Monthly users per signup step from theta sketches, exact up to ``2**sketch_bits`` users."""
     rows = events(open_catalog(spark, source)).filter(_ev().isin(*FUNNEL_EVENTS)).withColumn("month", month_key("ts"))
-    conds = step_conditions()
-    matched = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in conds.items()]),
-                       lambda x: x.isNotNull())
-    long = rows.select("month", "distinct_id", F.explode(matched).alias("step"))
-    counts = approx_distinct_counts(long, ["month", "step"], "distinct_id", rsd=rsd)
-    wide = counts.groupBy("month").agg(*[F.max(F.when(F.col("step") == n, F.col("n"))).alias(n)
-                                         for _, _, n in SIGNUP_STEPS])
-    months = rows.select("month").distinct()
-    return months.join(wide, "month", "left").select(
-        "month", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for _, _, n in SIGNUP_STEPS])
+    return rows.groupBy("month").agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.when(c, F.col("distinct_id")), sketch_bits)), F.lit(0))
+        .cast("double").alias(n) for n, c in step_conditions().items()])
 
 
 def signup_funnel_window(spark: SparkSession, source: Catalog | str, days: int = 30,
@@ -194,11 +186,11 @@ MAX_LOAD_MS = 60000.0
 
 
 def page_loads(cat: Catalog) -> DataFrame:
-    """Performance events once per uuid with v = load time in ms, kept when 0 < v < 60000."""
-    perf = (events(cat).filter(_ev() == "performance")
-            .select("uuid", "ts", F.col("p.value").alias("raw")).dropDuplicates(["uuid"]))
-    v = F.coalesce(F.col("raw").try_cast("double"), F.lit(0.0))
-    return perf.select("ts", v.alias("v")).filter((F.col("v") > 0) & (F.col("v") < MAX_LOAD_MS))
+    """Earliest arrival of each performance event with v = load time in ms, kept when 0 < v < 60000."""
+    v = F.coalesce(F.col("p.value").try_cast("double"), F.lit(0.0))
+    first = (events(cat).filter(_ev() == "performance")
+             .groupBy("uuid").agg(F.min(F.struct("received_at", "ts", v.alias("v"))).alias("first")))
+    return first.select("first.ts", "first.v").filter((F.col("v") > 0) & (F.col("v") < MAX_LOAD_MS))
 
 
 def _load_stats(loads: DataFrame, key: str, fractions, names, approx: bool) -> DataFrame:
@@ -223,7 +215,7 @@ _LOADS_SQL = """
 WITH e AS (SELECT DISTINCT ON (uuid) uuid, ts,
                   coalesce(TRY_CAST(CASE WHEN json_valid(properties) THEN properties::JSON ->> 'value' END AS DOUBLE), 0)
                     AS v
-           FROM product_event WHERE event = 'performance'),
+           FROM product_event WHERE event = 'performance' ORDER BY uuid, received_at, ts, v),
 l AS (SELECT * FROM e WHERE v > 0 AND v < 60000)
 """
 
@@ -322,7 +314,7 @@ def seeking_rows(cat: Catalog) -> DataFrame:
     """Slot-seeking events with kind 'onetime' or 'sub'."""
     onetime = (_ev() == "view") & (_scope() == ONE_TIME_SCOPE)
     sub = (_ev() == "click") & _label().isin(*PLAN_LABELS)
-    return (events(cat).filter(onetime | sub)
+    return (events(cat).filter(_ev().isin("view", "click")).filter(onetime | sub)
             .select("uuid", "ts", "distinct_id", F.when(onetime, F.lit("onetime")).otherwise(F.lit("sub")).alias("kind")))
 
 

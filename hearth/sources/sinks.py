@@ -26,8 +26,9 @@ def _flatten_for_csv(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    (_flatten_for_csv(_plain(df)).coalesce(1).write.mode("overwrite").option("header", True)
+def write_csv(df: DataFrame, path: str, one_file: bool = True) -> None:
+    rows = _flatten_for_csv(_plain(df))
+    ((rows.coalesce(1) if one_file else rows).write.mode("overwrite").option("header", True)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").csv(path))
 
 

@@ -7,7 +7,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hearth.operators.dedupe import first_per_key, latest_per_key
-from hearth.operators.distinct import approx_distinct_counts
 from hearth.operators.quantiles import approx_percentiles, exact_percentiles
 
 
@@ -55,13 +54,11 @@ def test_approx_percentiles_rank_bound(spark):
             assert (vals <= q).sum() >= (p - 0.01) * n and (vals >= q).sum() >= (1 - p - 0.01) * n
 
 
-def test_approx_distinct_exact_when_small_and_close_when_large(spark):
-    rows = [("small", f"u{i % 77}") for i in range(5000)] + [("big", f"u{i}") for i in range(40000)] + \
-           [("big", "u1")] * 20000
-    df = spark.createDataFrame(rows, "k string, id string")
-    got = {r.k: r.n for r in approx_distinct_counts(df, ["k"], "id").collect()}
-    assert got["small"] == 77
-    assert abs(got["big"] - 40000) <= 0.05 * 40000
+def test_percentile_half_way_between_whole_values_is_exact(spark):
+    rows = [("a", float(v)) for v in [*range(19), 7841, 7842]] + [("b", 1.0), ("b", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.p, r.q) for r in exact_percentiles(df, ["k"], "v", [0.975, 0.5], ["p", "q"]).collect()}
+    assert got == {"a": (7841.5, 10.0), "b": (1.975, 1.5)}
 
 
 def test_latest_and_first_per_key_with_ties_and_hot_key(spark):

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from hearth.functions.filters import FilterSpec
+from hearth.functions.numeric import pct
 from hearth.functions.text import cancel_category, cancel_source
-from hearth.plans import funnel, noslots, ratings, visits
+from hearth.plans import funnel, noslots, product, ratings, visits
 from tests.fixtures import SITES, catalog, ts
 
 UNITS = [
@@ -133,3 +134,57 @@ def test_noslot_elements_and_same_day_success(spark):
     assert (s.avg_time_sub_mins, s.avg_time_onetime_mins, s.success_rate_pct) == (60.0, 65.0, 66.7)
     inc = noslots.noslot_incidents_summary(spark, cat).first()
     assert (inc.total_incidents, inc.sub_incidents, inc.onetime_incidents) == (7, 2, 5)
+
+
+def test_percent_is_rounded_from_its_exact_value(spark):
+    row = spark.range(1).select(pct(F.lit(23), F.lit(80)).alias("p"), pct(F.lit(1), F.lit(0)).alias("none")).first()
+    assert (row.p, row.none) == (28.8, None)
+
+
+def test_empty_filter_texts_do_not_filter(spark):
+    cat = catalog(spark, site=SITES, unit=UNITS, visit=[visit(1, 10, "FINISHED", "2025-01-31T00:00:00")])
+    nothing = FilterSpec(date_from="", date_to="", project="", neighbourhood="", sub_type="")
+    assert visits.visit_summary(spark, cat, nothing).first().finished_completed == 1
+
+
+def test_conversion_source_weighs_members_and_links(spark):
+    accounts = [(100, 10, ts("2025-01-01")), (101, 10, ts("2025-01-01")), (100, 10, ts("2025-01-01")), (200, 11, None)]
+    history = [(1, 10, "RECURRING_SUBSCRIPTION", 7, ts("2025-02-01")), (2, 10, "ON_DEMAND_SUBSCRIPTION", 100, ts("2025-03-01")),
+               (3, 11, "RECURRING_SUBSCRIPTION", 7, ts("2025-02-01")), (4, 13, "RECURRING_SUBSCRIPTION", 7, ts("2025-02-01")),
+               (5, 11, "CHURN", 200, ts("2025-04-01")), (6, 12, "RECURRING_SUBSCRIPTION", 0, ts("2025-02-01"))]
+    cat = catalog(spark, site=SITES, unit=UNITS, member_account=accounts, status_history=history)
+    # Unit 10 has three member rows, two of which link account 100.
+    assert sorted(map(tuple, funnel.conversion_source_latest(spark, cat).collect())) == [
+        ("Admin", "RECURRING_SUBSCRIPTION", 1), ("Self", "ON_DEMAND_SUBSCRIPTION", 6)]
+    assert sorted(map(tuple, funnel.conversion_source_first(spark, cat).collect())) == [("Admin", "RECURRING_SUBSCRIPTION", 4)]
+
+
+def test_last_month_is_a_utc_month_in_any_session(spark):
+    history = [(1, 10, "RECURRING_SUBSCRIPTION", 7, ts("2026-04-10"))]
+    cat = catalog(spark, site=SITES, unit=UNITS, status_history=history)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        months = [r[0] for r in funnel.active_subscribers_monthly(spark, cat, as_of="2026-06-01").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(months) == ["2026-04", "2026-05", "2026-06"]
+
+
+def test_earliest_arrival_of_a_repeated_page_load_counts(spark):
+    def load(day, arrived, value):
+        return ("u1", "performance", ts(day), ts(arrived), "c", '{"value": %s}' % value)
+
+    cat = catalog(spark, product_event=[load("2025-01-02", "2025-01-03", 900), load("2025-01-01", "2025-01-01", 500)])
+    row = product.page_load_daily_quantiles(spark, cat).first()
+    assert (str(row.date), row.avg_ms, row["count"]) == ("2025-01-01", 500.0, 1)
+
+
+def test_sketched_funnel_stays_close_to_the_exact_one(spark, sf001):
+    exact = {r.month: r for r in product.signup_funnel_monthly(spark, sf001).collect()}
+    found = product.signup_funnel_monthly_approx(spark, sf001).collect()
+    assert len(found) == len(exact)
+    for row in found:
+        for name in row.asDict().keys() - {"month"}:
+            want = exact[row.month][name]
+            assert abs(row[name] - want) <= (0.05 * want if want >= 100 else 0), (row.month, name)
