@@ -8,7 +8,7 @@ as a subscription or one-time request. Element rows are reduced to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import month_key, utc_day, week_key
@@ -243,3 +243,55 @@ def noslot_failure_rate_weekly(spark: SparkSession, source: Catalog | str) -> Da
         pct(z["sub_noslot"], z["sub_seekers"]).alias("sub_failure_pct"),
         z["onetime_noslot"].alias("onetime_noslot"), z["onetime_seekers"].alias("onetime_seekers"),
         pct(z["onetime_noslot"], z["onetime_seekers"]).alias("onetime_failure_pct"))
+
+
+def noslot_repeat_tries(spark: SparkSession, source: Catalog | str, filters: FilterSpec | None = None) -> DataFrame:
+    """How often each unit looked in vain for a slot on one UTC day, and whether it booked a visit that day.
+
+    An event is one try however many visits it asked for. span_mins lies between the
+    day's first and last try.
+    """
+    cat, spec = open_catalog(spark, source), as_spec(filters)
+    tries = where(cat.table("noslot_event"), spec.date_condition(F.col("created_at"))) \
+        .groupBy("unit_id", utc_day("created_at").alias("day")).agg(
+            F.count("*").alias("tries"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    return (tries.join(live_units(cat, spec).select("unit_id"), "unit_id", "left_semi")
+            .join(visit_booking_days(cat), ["unit_id", "day"], "left")
+            .select("unit_id", "day", "tries", (F.col("tries") - 1).alias("repeat_tries"),
+                    ((F.unix_micros("last") - F.unix_micros("first")) / 60e6).alias("span_mins"),
+                    F.coalesce("found_slot", F.lit(False)).alias("found_slot")))
+
+
+def noslot_recovery(spark: SparkSession, source: Catalog | str) -> DataFrame:
+    """The next visit each unit booked at or after an event of unmet demand, and the hours until then.
+
+    The search goes day by day, so that a unit with very many visits never meets in one
+    task: the next booking of the event's own day, else the first one of a later day.
+    """
+    cat = open_catalog(spark, source)
+    booking = F.struct(F.col("created_at").alias("booked_at"), F.col("visit_id").alias("next_visit_id"))
+    events = cat.table("noslot_event").select("id", "unit_id", "created_at", F.lit(None).cast("bigint").alias("visit_id"))
+    bookings = cat.table("visit").select(F.lit(None).cast("bigint").alias("id"), "unit_id", "created_at", "visit_id")
+    both = events.unionByName(bookings).join(live_units(cat).select("unit_id"), "unit_id", "left_semi") \
+        .withColumn("day", utc_day("created_at")).withColumn("booking", F.when(F.col("visit_id").isNotNull(), booking))
+
+    # From latest to earliest; at equal times bookings come before events, and the lowest visit_id last.
+    backwards = Window.partitionBy("unit_id", "day").orderBy(F.desc("created_at"), F.desc_nulls_last("visit_id"))
+    same_day = both.withColumn("same_day", F.last("booking", ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, 0))).where("id IS NOT NULL")
+    later = Window.partitionBy("unit_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("unit_id", "day").agg(F.min("booking").alias("first")) \
+        .select("unit_id", "day", F.last("first", ignorenulls=True).over(later).alias("later_day"))
+    found = same_day.join(days, ["unit_id", "day"]).withColumn("next", F.coalesce("same_day", "later_day"))
+    return found.select("id", "unit_id", "created_at", "next.next_visit_id", "next.booked_at",
+                        ((F.unix_micros("next.booked_at") - F.unix_micros("created_at")) / 3600e6).alias("hours_to_booking"))
+
+
+NOSLOT_RECOVERY_SQL = """
+SELECT e.id, e.unit_id, e.created_at, v.visit_id AS next_visit_id, v.created_at AS booked_at,
+       epoch_us(v.created_at - e.created_at) / 3600e6 AS hours_to_booking
+FROM noslot_event e JOIN unit u ON u.unit_id = e.unit_id JOIN site s ON s.site_id = u.site_id
+LEFT JOIN LATERAL (SELECT visit_id, created_at FROM visit WHERE unit_id = e.unit_id AND created_at >= e.created_at
+                   ORDER BY created_at, visit_id LIMIT 1) v ON true
+WHERE NOT s.is_test AND s.status = 'ACTIVE'
+"""

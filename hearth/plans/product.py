@@ -311,34 +311,28 @@ PLAN_LABELS = ("Proceed with Standard plan", "Proceed with Custom plan", "Procee
 
 
 def seeking_rows(cat: Catalog) -> DataFrame:
-    """Slot-seeking events with kind 'onetime' or 'sub'."""
+    """Slot-seeking events with kind 'onetime' or 'sub', the earliest arrival of each event id."""
     onetime = (_ev() == "view") & (_scope() == ONE_TIME_SCOPE)
     sub = (_ev() == "click") & _label().isin(*PLAN_LABELS)
+    kind = F.when(onetime, F.lit("onetime")).otherwise(F.lit("sub"))
     return (events(cat).filter(_ev().isin("view", "click")).filter(onetime | sub)
-            .select("uuid", "ts", "distinct_id", F.when(onetime, F.lit("onetime")).otherwise(F.lit("sub")).alias("kind")))
+            .groupBy("uuid").agg(F.min(F.struct("received_at", "ts", "distinct_id", kind.alias("kind"))).alias("first"))
+            .select("first.ts", "first.distinct_id", "first.kind"))
 
 
 SEEKER_COLUMNS = ("onetime_users", "sub_users", "onetime_incidents", "sub_incidents", "onetime_user_days",
                   "sub_user_days")
 
 
-def _seekers(cat: Catalog, period: Column | None) -> DataFrame:
-    rows = seeking_rows(cat)
-    keys = ["kind"] + (["period"] if period is not None else [])
-    if period is not None:
-        rows = rows.withColumn("period", period)
-    incidents = (rows.select(*keys, "uuid").distinct().groupBy(*keys).agg(F.count("*").alias("incidents")))
-    user_days = (rows.select(*keys, "distinct_id", utc_day("ts").alias("day")).distinct()
-                 .groupBy(*keys, "distinct_id").agg(F.count("*").alias("days"))
-                 .groupBy(*keys).agg(F.count("*").alias("users"), F.sum("days").alias("user_days")))
-    both = incidents.join(user_days, keys, "full")
-    out_keys = ["period"] if period is not None else []
-    wide = []
-    for measure in ("users", "incidents", "user_days"):
-        for kind in ("onetime", "sub"):
-            wide.append(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(measure))), F.lit(0))
-                        .cast("bigint").alias(f"{kind}_{measure}"))
-    return both.groupBy(*out_keys).agg(*wide)
+def _seekers(cat: Catalog, period: Column) -> DataFrame:
+    """Users, attempts and user-days of each period, from one scan: counted by user and day, then by user."""
+    days = seeking_rows(cat).groupBy(period.alias("period"), "distinct_id", "kind", utc_day("ts").alias("day")) \
+        .agg(F.count("*").alias("attempts"))
+    users = days.groupBy("period", "distinct_id", "kind").agg(F.sum("attempts").alias("incidents"), F.count("*").alias("user_days")) \
+        .withColumn("users", F.lit(1))
+    return users.groupBy("period").agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(measure))), F.lit(0)).cast("bigint").alias(f"{kind}_{measure}")
+        for measure in ("users", "incidents", "user_days") for kind in ("onetime", "sub")])
 
 
 def slot_seekers_monthly(spark: SparkSession, source: Catalog | str) -> DataFrame:
@@ -349,16 +343,18 @@ def slot_seekers_monthly(spark: SparkSession, source: Catalog | str) -> DataFram
 
 def slot_seekers_all_time(spark: SparkSession, source: Catalog | str) -> DataFrame:
     """One row: all-time users, attempts and user-days of slot seekers (zeros when none)."""
-    return _seekers(open_catalog(spark, source), None).select(*SEEKER_COLUMNS)
+    totals = _seekers(open_catalog(spark, source), F.lit("all"))
+    return totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SEEKER_COLUMNS])
 
 
 _SEEKERS_SQL = """
-WITH e AS (SELECT DISTINCT uuid, ts, distinct_id,
+WITH e AS (SELECT DISTINCT ON (uuid) uuid, ts, distinct_id,
                   CASE WHEN event = 'view' THEN 'onetime' ELSE 'sub' END AS kind
            FROM (SELECT *, CASE WHEN json_valid(properties) THEN properties::JSON END AS p FROM product_event)
            WHERE (event = 'view' AND p ->> 'scope' = 'one-time-calendar')
               OR (event = 'click' AND p ->> 'label' IN ('Proceed with Standard plan', 'Proceed with Custom plan',
-                                                        'Proceed with Daily plan')))
+                                                        'Proceed with Daily plan'))
+           ORDER BY uuid, received_at, ts, distinct_id)
 SELECT {select}
        count(DISTINCT distinct_id) FILTER (WHERE kind = 'onetime') AS onetime_users,
        count(DISTINCT distinct_id) FILTER (WHERE kind = 'sub') AS sub_users,
@@ -375,18 +371,17 @@ SLOT_SEEKERS_ALL_TIME_SQL = _SEEKERS_SQL.format(select="", group="")
 
 def slot_seekers_weekly(spark: SparkSession, source: Catalog | str) -> DataFrame:
     """Per Monday week: slot-seeking attempts by kind (uuid counted once)."""
-    rows = seeking_rows(open_catalog(spark, source)).withColumn("week", week_key("ts"))
-    once = rows.select("week", "kind", "uuid").distinct()
-    return once.groupBy("week").agg(F.count_if(F.col("kind") == "onetime").alias("onetime_incidents"),
-                                    F.count_if(F.col("kind") == "sub").alias("sub_incidents"))
+    return seeking_rows(open_catalog(spark, source)).groupBy(week_key("ts").alias("week")).agg(
+        F.count_if(F.col("kind") == "onetime").alias("onetime_incidents"), F.count_if(F.col("kind") == "sub").alias("sub_incidents"))
 
 
 SLOT_SEEKERS_WEEKLY_SQL = """
-WITH e AS (SELECT DISTINCT uuid, ts, CASE WHEN event = 'view' THEN 'onetime' ELSE 'sub' END AS kind
+WITH e AS (SELECT DISTINCT ON (uuid) uuid, ts, CASE WHEN event = 'view' THEN 'onetime' ELSE 'sub' END AS kind
            FROM (SELECT *, CASE WHEN json_valid(properties) THEN properties::JSON END AS p FROM product_event)
            WHERE (event = 'view' AND p ->> 'scope' = 'one-time-calendar')
               OR (event = 'click' AND p ->> 'label' IN ('Proceed with Standard plan', 'Proceed with Custom plan',
-                                                        'Proceed with Daily plan')))
+                                                        'Proceed with Daily plan'))
+           ORDER BY uuid, received_at, ts, distinct_id)
 SELECT strftime(date_trunc('week', ts AT TIME ZONE 'UTC'), '%Y-%m-%d') AS week,
        count(DISTINCT uuid) FILTER (WHERE kind = 'onetime') AS onetime_incidents,
        count(DISTINCT uuid) FILTER (WHERE kind = 'sub') AS sub_incidents

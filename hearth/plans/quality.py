@@ -14,17 +14,18 @@ from hearth.sources.schemas import SCHEMAS
 def table_profile(cat: Catalog, name: str) -> DataFrame:
     """One row: rows, NULL keys, distinct keys, repeated rows and orphan unit ids of a table.
 
-    Repeated rows are counted by grouping on every column (NULLs compare
-    equal), a partial aggregate; distinct keys come from a second grouping on
-    the key alone.
+    Rows are told apart by their key and a 64-bit hash of all columns, so that long
+    texts stay out of the shuffle. The hash skips NULLs; where they are is hashed too.
     """
     df = cat.table(name)
     key = df.columns[0]
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_c"))
-    rows = groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("row_count"),
-                      F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_c"))), F.lit(0)).alias("key_nulls"),
-                      F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows"))
-    keys = df.filter(F.col(key).isNotNull()).select(key).distinct().agg(F.count("*").alias("distinct_keys"))
+    digest = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    keys = (df.groupBy(F.col(key).alias("key"), digest.alias("digest")).agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeated")))
+    rows = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("key_nulls"),
+                    F.count("key").alias("distinct_keys"),
+                    F.coalesce(F.sum("repeated"), F.lit(0)).alias("repeated_rows"))
     if "unit_id" in df.columns and name != "unit":
         known = cat.table("unit").select("unit_id").distinct()
         orphans = (df.filter(F.col("unit_id").isNotNull()).join(known, "unit_id", "left_anti")
@@ -33,7 +34,7 @@ def table_profile(cat: Catalog, name: str) -> DataFrame:
     else:
         orphan_col = F.lit(None).cast("bigint")
     return rows.select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
-                       F.col("key_nulls").cast("bigint"), keys.scalar().cast("bigint").alias("distinct_keys"),
+                       F.col("key_nulls").cast("bigint"), "distinct_keys",
                        F.col("repeated_rows").cast("bigint"), orphan_col.alias("orphan_units"))
 
 

@@ -462,6 +462,23 @@ GROUP BY 1
 """
 
 
+# --- upsell placements ------------------------------------------------------
+
+def upsell_origin_monthly(spark: SparkSession, source: Catalog | str,
+                          filters: FilterSpec | None = None) -> DataFrame:
+    """Upsell purchases, and the visits they were for, by the placement they came from and month of the visit.
+
+    Placements that differ only in case are one. Cancelled and pending visits count.
+    """
+    cat = open_catalog(spark, source)
+    bought = cat.table("upsell").groupBy("visit_id", F.upper("origin").alias("origin")).agg(F.count("*").alias("n"))
+    visits = visits_in_scope(cat, filters).select("visit_id", "unit_id", month_key("visit_date").alias("visit_month"))
+    per_unit = bought.join(visits, "visit_id").groupBy("unit_id", "visit_month", "origin").agg(
+        F.sum("n").alias("purchases"), F.count("*").alias("visits"))
+    return (per_unit.join(live_units(cat, filters).select("unit_id"), "unit_id").groupBy("visit_month", "origin")
+            .agg(F.sum("purchases").alias("purchases"), F.sum("visits").alias("visits")))
+
+
 # --- shared base view -------------------------------------------------------
 
 def visit_enriched(spark: SparkSession, source: Catalog | str,
@@ -470,7 +487,7 @@ def visit_enriched(spark: SparkSession, source: Catalog | str,
 
     The output keeps one row per visit, so the visit side cannot be reduced
     before the unit join; AQE's skew-join split handles units that hold many
-    visits, and visits without an actor skip the member lookup.
+    visits.
     """
     cat = open_catalog(spark, source)
     spec = as_spec(filters)
@@ -478,10 +495,7 @@ def visit_enriched(spark: SparkSession, source: Catalog | str,
     units = live_units(cat, spec)
     joined = visits.join(units, "unit_id")
     members = member_pairs(cat).withColumnRenamed("account_id", "changed_by_account")
-    with_actor = joined.filter(F.col("changed_by_account").isNotNull()).join(
-        members, ["unit_id", "changed_by_account"], "left")
-    no_actor = joined.filter(F.col("changed_by_account").isNull()).withColumn("is_member", F.lit(None).cast("boolean"))
-    rows = with_actor.unionByName(no_actor)
+    rows = joined.join(members, ["unit_id", "changed_by_account"], "left")
     return rows.select(
         "visit_id", "unit_id", "project", "neighbourhood", "unit_status", "status",
         month_key("visit_date").alias("visit_month"),

@@ -8,8 +8,15 @@ partitions are re-planned from runtime statistics.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from typing import TYPE_CHECKING
+
 from pyspark.sql import SparkSession
 
+if TYPE_CHECKING:
+    from hearth.sources.catalog import Catalog
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -71,3 +78,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     return "/".join([root, *parts]) if parts else root
+
+
+def source_dir(spark: SparkSession, name: str, cat: Catalog) -> str:
+    """A folder under the shared directory for what job ``name`` keeps about a catalog's tables.
+
+    Catalogs over the same folder of tables get the same one in every run, so that a
+    job goes on where it stopped. A catalog without a folder gets a new one.
+    """
+    key = hashlib.sha256(cat.root.encode()).hexdigest()[:16] if cat.root else uuid.uuid4().hex
+    return shared_dir(spark, "hearth", name, key)

@@ -42,5 +42,3 @@ SCHEMAS: dict[str, T.StructType] = {
     "product_event": _struct(("uuid", S), ("event", S), ("ts", TS), ("received_at", TS),
                              ("distinct_id", S), ("properties", S)),
 }
-
-RELATIONAL_TABLES = [name for name in SCHEMAS if name != "product_event"]

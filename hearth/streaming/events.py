@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from hearth.functions.calendar import utc_day
 from hearth.functions.jsonprops import parse_properties
+from hearth.session import source_dir
 from hearth.sources.catalog import Catalog, open_catalog
-from hearth.sources.schemas import SCHEMAS
 
 TYPED_COLUMNS = ("uuid", "event", "ts", "received_at", "distinct_id", "event_date", "scope", "label", "is_test",
                  "country", "value")
+TYPED_SCHEMA = ("uuid string, event string, ts timestamp, received_at timestamp, distinct_id string, event_date date, "
+                "scope string, label string, is_test string, country string, value double")
 
 
 def typed_columns() -> list[Column]:
@@ -28,19 +30,18 @@ def typed_columns() -> list[Column]:
             p["value"].try_cast("double").alias("value")]
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """One raw row per uuid: the one with the least received_at (a partial aggregate)."""
-    cols = [c for c in SCHEMAS["product_event"].fieldNames() if c != "uuid"]
-    picked = raw.groupBy("uuid").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at")).alias("_r"))
-    return picked.select("uuid", *[F.col(f"_r.{c}").alias(c) for c in cols])
+def typed_events(spark: SparkSession, source: Catalog | str) -> DataFrame:
+    """Typed product events, one row per uuid: the earliest arrival.
+
+    Rows are typed before the shuffle, so that no raw JSON moves.
+    """
+    typed = open_catalog(spark, source).table("product_event").select(*typed_columns())
+    first = F.min(F.struct("received_at", *[c for c in TYPED_COLUMNS if c not in ("uuid", "received_at")]))
+    return typed.groupBy("uuid").agg(first.alias("first")).select("uuid", "first.*").select(*TYPED_COLUMNS)
 
 
-def product_event_ingest(spark: SparkSession, source: Catalog | str) -> DataFrame:
-    """Typed product events, one row per uuid (earliest arrival kept)."""
-    raw = open_catalog(spark, source).table("product_event")
-    first = first_arrivals(raw)
-    return first.select(*typed_columns())
+def event_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(TYPED_SCHEMA).parquet(table_path).select(*TYPED_COLUMNS)
 
 
 def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> int:
@@ -49,26 +50,33 @@ def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str
     Uuids already in the table are skipped, so re-running over input that was
     loaded before adds nothing. Returns the number of rows appended.
     """
-    fresh = product_event_ingest(spark, source)
-    try:
-        existing = spark.read.parquet(table_path).select("uuid")
-        fresh = fresh.join(existing, "uuid", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    fresh = fresh.persist()
-    count = fresh.count()
-    if count:
-        fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
-    fresh.unpersist()
-    return count
+    # Appending no rows makes the table if it isn't there.
+    spark.createDataFrame([], TYPED_SCHEMA).write.mode("append").partitionBy("event_date").parquet(table_path)
+    table = event_table(spark, table_path)
+    before = table.count()
+    fresh = typed_events(spark, source).join(table.select("uuid"), "uuid", "left_anti")
+    # Rebalancing gives each day few files, and splits a day that is too large for one task.
+    fresh.hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(table_path)
+    return event_table(spark, table_path).count() - before
+
+
+def product_event_ingest(spark: SparkSession, source: Catalog | str, table_path: str | None = None) -> DataFrame:
+    """Load the product event log into the typed event table and return the table.
+
+    Without ``table_path`` the table lies in the shared folder, under a name made
+    from the source's location: a later call adds only what is new.
+    """
+    path = table_path or source_dir(spark, "product_event_table", open_catalog(spark, source))
+    load_event_table(spark, source, path)
+    return event_table(spark, path)
 
 
 PRODUCT_EVENT_INGEST_SQL = """
-WITH f AS (SELECT DISTINCT ON (uuid) * FROM product_event ORDER BY uuid, received_at),
-j AS (SELECT *, CASE WHEN json_valid(properties) THEN properties::JSON END AS p FROM f)
-SELECT uuid, event, ts, received_at, distinct_id, (ts AT TIME ZONE 'UTC')::DATE AS event_date,
-       p ->> 'scope' AS scope, p ->> 'label' AS label, p ->> 'isTest' AS is_test,
-       p ->> '$."$geoip_country_code"' AS country, TRY_CAST(p ->> 'value' AS DOUBLE) AS value
-FROM j
+WITH j AS (SELECT *, CASE WHEN json_valid(properties) THEN properties::JSON END AS p FROM product_event),
+t AS (SELECT uuid, event, ts, received_at, distinct_id, (ts AT TIME ZONE 'UTC')::DATE AS event_date,
+             p ->> 'scope' AS scope, p ->> 'label' AS label, p ->> 'isTest' AS is_test,
+             p ->> '$."$geoip_country_code"' AS country, TRY_CAST(p ->> 'value' AS DOUBLE) AS value FROM j)
+SELECT DISTINCT ON (uuid) * FROM t
+ORDER BY uuid, received_at, event, ts, distinct_id, scope NULLS FIRST, label NULLS FIRST, is_test NULLS FIRST,
+         country NULLS FIRST, value NULLS FIRST
 """

@@ -1,53 +1,46 @@
 """Structured Streaming versions of the event ingest and of two event KPIs.
 
 All three read the raw product-event log as a file stream in arrival order
-and keep their exactly-once progress in a checkpoint under the cluster's
-shared checkpoint folder, so a stopped or failed job resumes where it left
-off. No watermark is used: events may arrive days late and still count, so
-the de-duplication state keeps every uuid (or user-day) seen, in the
-fault-tolerant state store.
-
-Keyed results (per day, per week) are maintained as an append-only log of
-updated rows, one folder per micro-batch written idempotently; the current
-table is the latest row per key (:func:`read_keyed_table`).
+and keep their progress in a checkpoint under the cluster's shared checkpoint
+folder, so a stopped or failed job resumes where it left off. No watermark is
+used: events may arrive days late and still count, so the state keeps every
+uuid (or user-day) seen, on the executors' disks rather than in their heaps.
+
+Keyed results (per day, per week) are small tables that each micro-batch
+writes anew, in turn to one of two folders (:func:`keyed_sink`).
 """
 
 from __future__ import annotations
 
-import os
-import uuid as _uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import utc_day, week_key
+from hearth.functions.jsonprops import parse_properties
 from hearth.functions.numeric import pct
-from hearth.session import shared_dir
+from hearth.plans.product import ONE_TIME_SCOPE, PLAN_LABELS
+from hearth.session import source_dir
 from hearth.sources.catalog import Catalog, open_catalog
 from hearth.sources.schemas import SCHEMAS
-from hearth.streaming.events import typed_columns
+from hearth.streaming.events import TYPED_COLUMNS, typed_columns
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def event_stream(spark: SparkSession, source: Catalog | str, files_per_trigger: int | None = None) -> DataFrame:
-    """The raw product-event log as a file stream (oldest files first).
+def event_stream(spark: SparkSession, source: Catalog | str, files_per_batch: int = 1000) -> DataFrame:
+    """The raw product-event log as a file stream, oldest files first.
 
-    A table stored as a folder of files is streamed file by file; a table
-    stored as one file is picked out of its parent folder by name.
+    A backlog is worked off in batches of ``files_per_batch`` files.
     """
-    cat = open_catalog(spark, source)
-    reader = spark.readStream.schema(SCHEMAS["product_event"]).option("latestFirst", "false")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    path = cat.path("product_event")
-    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
-    if local is not None and os.path.isfile(local):
-        folder, _, name = path.rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-def _run(query_builder, checkpoint: str, once: bool):
-    writer = query_builder.option("checkpointLocation", checkpoint)
+    path = open_catalog(spark, source).path("product_event")
+    # As a pattern that fits this name alone, the table may be a folder or a single file.
+    return (spark.readStream.schema(SCHEMAS["product_event"]).option("latestFirst", "false")
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
+def _run(writer, checkpoint: str, once: bool):
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     handle = writer.start()
     if once:
@@ -55,57 +48,65 @@ def _run(query_builder, checkpoint: str, once: bool):
     return handle
 
 
-def _workdir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or shared_dir(spark, "hearth", name, _uuid.uuid4().hex)
+def _workdir(spark: SparkSession, source: Catalog | str, name: str, out_dir: str | None) -> str:
+    return out_dir or source_dir(spark, name, open_catalog(spark, source))
 
 
 # --- typed event table ------------------------------------------------------
 
 def stream_event_table(spark: SparkSession, source: Catalog | str, out_dir: str | None = None,
                        once: bool = True):
-    """Continuously append new uuids to ``out_dir/table`` partitioned by event_date.
+    """Continuously append new uuids to ``out_dir/table``, partitioned by micro-batch and event_date.
 
-    The uuid de-duplication state and the file sink's commit log make the
-    table exactly-once across micro-batches and restarts.
+    The state holds each uuid's earliest arrival and the times of the first and the
+    latest batch that had it. Only rows that are new in a batch are written, to a
+    folder of that batch, so that a repeated batch replaces its own rows.
     """
-    base = _workdir(spark, "product_events", out_dir)
-    stream = event_stream(spark, source).dropDuplicates(["uuid"])
-    writer = (stream.select(*typed_columns()).writeStream.format("parquet")
-              .partitionBy("event_date").option("path", f"{base}/table"))
-    return base, _run(writer, f"{base}/checkpoint", once)
+    base = _workdir(spark, source, "product_event_stream", out_dir)
+    typed = event_stream(spark, source).select(*typed_columns(), F.current_timestamp().alias("batch_time"))
+    first = F.min(F.struct("received_at", *[c for c in TYPED_COLUMNS if c not in ("uuid", "received_at")]))
+    seen = typed.groupBy("uuid").agg(first.alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.where("since = until").select("uuid", "first.*").hint("rebalance", F.col("event_date"))
+         .write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/table/batch={batch_id}"))
+
+    return base, _run(seen.writeStream.outputMode("update").foreachBatch(append), f"{base}/checkpoint", once)
 
 
 def product_event_stream_ingest(spark: SparkSession, source: Catalog | str,
                                 out_dir: str | None = None) -> DataFrame:
     """Run the streaming ingest until the available input is processed; return the table."""
     base, _ = stream_event_table(spark, source, out_dir, once=True)
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").select(*TYPED_COLUMNS)
 
 
 # --- keyed result tables ----------------------------------------------------
 
 def keyed_sink(path: str):
-    """foreachBatch function writing a batch's updated rows to ``path/batch=<id>`` (idempotent)."""
+    """foreachBatch function that writes the whole result, one row per key, as one file.
+
+    Batches take turns between two folders: while one is written, the other holds
+    the result before it, and the number of files never grows.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
     return write
 
 
-def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a keyed table kept as per-batch updates: the latest update per key."""
-    updates = spark.read.parquet(path)
-    cols = [c for c in updates.columns if c not in keys and c != "batch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The result that the latest batch wrote."""
+    results = spark.read.parquet(path)
+    return results.where(F.col("batch") == results.select(F.max("batch")).scalar()).drop("batch", "turn")
 
 
 def stream_login_rate(spark: SparkSession, source: Catalog | str, out_dir: str | None = None, once: bool = True):
     """Daily login-rate counts maintained from the event stream.
 
     Each (day, user) and each (day, logged-in user) passes a de-duplication
-    step once; their first appearances are counted per day in update mode.
+    step once; their first appearances are counted per day.
     """
-    base = _workdir(spark, "login_rate_daily", out_dir)
+    base = _workdir(spark, source, "login_rate_daily", out_dir)
     rows = (event_stream(spark, source).filter(F.col("event").isin("$pageview", "customer-init"))
             .select(utc_day("ts").alias("date"), "distinct_id", "event"))
     seen = rows.select("date", "distinct_id").dropDuplicates(["date", "distinct_id"]).select(
@@ -114,24 +115,21 @@ def stream_login_rate(spark: SparkSession, source: Catalog | str, out_dir: str |
               .dropDuplicates(["date", "distinct_id"]).select("date", F.lit(0).alias("u"), F.lit(1).alias("l")))
     counts = seen.unionByName(logged).groupBy("date").agg(F.sum("u").alias("users"),
                                                           F.sum("l").alias("logged_in_users"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{base}/updates"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(keyed_sink(f"{base}/table"))
     return base, _run(writer, f"{base}/checkpoint", once)
 
 
 def login_rate_daily_stream(spark: SparkSession, source: Catalog | str, out_dir: str | None = None) -> DataFrame:
     """Process the available events, then return the keyed daily login-rate table."""
     base, _ = stream_login_rate(spark, source, out_dir, once=True)
-    table = read_keyed_table(spark, f"{base}/updates", ["date"])
+    table = read_keyed_table(spark, f"{base}/table")
     return table.select("date", F.col("users").cast("bigint"), F.col("logged_in_users").cast("bigint"),
                         pct(F.col("logged_in_users"), F.col("users"), half_even=True).alias("login_rate_pct"))
 
 
 def stream_slot_seekers(spark: SparkSession, source: Catalog | str, out_dir: str | None = None, once: bool = True):
     """Weekly slot-seeking attempts maintained from the event stream (uuid counted once)."""
-    from hearth.functions.jsonprops import parse_properties
-    from hearth.plans.product import ONE_TIME_SCOPE, PLAN_LABELS
-
-    base = _workdir(spark, "slot_seekers_weekly", out_dir)
+    base = _workdir(spark, source, "slot_seekers_weekly", out_dir)
     ev = event_stream(spark, source)
     p = parse_properties(F.col("properties"))
     onetime = (F.col("event") == "view") & (p["scope"] == ONE_TIME_SCOPE)
@@ -140,11 +138,11 @@ def stream_slot_seekers(spark: SparkSession, source: Catalog | str, out_dir: str
             .dropDuplicates(["uuid"]))
     counts = rows.groupBy(week_key("ts").alias("week")).agg(
         F.count_if("is_onetime").alias("onetime_incidents"), F.count_if(~F.col("is_onetime")).alias("sub_incidents"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{base}/updates"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(keyed_sink(f"{base}/table"))
     return base, _run(writer, f"{base}/checkpoint", once)
 
 
 def slot_seekers_weekly_stream(spark: SparkSession, source: Catalog | str, out_dir: str | None = None) -> DataFrame:
     base, _ = stream_slot_seekers(spark, source, out_dir, once=True)
-    table = read_keyed_table(spark, f"{base}/updates", ["week"])
+    table = read_keyed_table(spark, f"{base}/table")
     return table.select("week", F.col("onetime_incidents").cast("bigint"), F.col("sub_incidents").cast("bigint"))

@@ -36,9 +36,9 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, sf0001, tmp_pat
     kpis.stream_event_table(spark, Catalog(spark, str(src)), out, once=True)
     kpis.stream_event_table(spark, Catalog(spark, str(src)), out, once=True)
     final = spark.read.parquet(f"{out}/table")
-    batch = events.product_event_ingest(spark, sf0001)
+    batch = events.typed_events(spark, sf0001)
     assert first <= final.count() == batch.count() == final.select("uuid").distinct().count()
-    cols = ["uuid", "event", "distinct_id", "scope", "label", "is_test", "country", "value"]
+    cols = batch.columns
     assert not diff(rows_of_spark(final, cols), rows_of_spark(batch, cols))
 
 
@@ -124,3 +124,26 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "PushedFilters: [In(status" in plan or "PushedFilters: [IsNotNull(net_duration)" in plan \
         or "In(status, [COMPLETED,FINISHED])" in plan
     assert "cancel_comments" not in plan
+
+
+def test_ingest_twice_by_the_same_source_adds_no_rows(spark, sf0001):
+    first = events.product_event_ingest(spark, sf0001).count()
+    assert first == events.product_event_ingest(spark, sf0001).count() == events.typed_events(spark, sf0001).count()
+
+
+def test_keyed_stream_goes_on_and_keeps_few_files(spark, sf0001, tmp_path):
+    table, half = _split_event_log(sf0001, str(tmp_path / "src"))
+    out = str(tmp_path / "login")
+    kpis.login_rate_daily_stream(spark, str(tmp_path / "src"), out)
+    for n in (1, 2, 3):  # the rest of the log arrives three times
+        pq.write_table(table.slice(half), f"{tmp_path}/src/product_event.parquet/part-{n}.parquet")
+        stream = kpis.login_rate_daily_stream(spark, str(tmp_path / "src"), out)
+    batch = product.login_rate_daily(spark, sf0001)
+    assert not diff(rows_of_spark(stream, batch.columns), rows_of_spark(batch, batch.columns))
+    assert len(glob.glob(f"{out}/table/turn=*/part-*")) == 2
+
+
+@pytest.mark.parametrize("fn", [product.slot_seekers_monthly, product.slot_seekers_weekly], ids=lambda f: f.__name__)
+def test_seekers_scan_the_log_once_for_their_kinds_of_event(spark, sf0001, fn):
+    plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "In(event, [click,view])" in plan
