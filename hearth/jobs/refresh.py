@@ -110,7 +110,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
     report: list[tuple[str, int | None, bool]] = []
     for name, build in datasets(run_time):
         try:
-            result = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
+            cached = result = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
             rows = result.count()
             if rows > 0:
                 if name not in MANY_ROWS:
@@ -119,7 +119,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
                     write_json(result, f"{out_dir}/{name}.json")
                 else:
                     write_csv(result, f"{out_dir}/{name}.csv", one_file=name not in MANY_ROWS)
-            result.unpersist()
+            cached.unpersist()
             report.append((name, rows, rows > 0))
         except Exception:
             if name not in PRODUCT_DATASETS:
