@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.functions.filters import FilterSpec
-from hearth.plans import extracts, funnel, noslots, product, quality, ratings, sessions, visits
+from hearth.plans import extracts, funnel, noslots, outlook, product, quality, ratings, sessions, visits
 from hearth.sources.catalog import Catalog
 
 KPIS = {kpi.__name__: kpi for kpi in (
@@ -18,7 +18,7 @@ KPIS = {kpi.__name__: kpi for kpi in (
     funnel.subscriber_monthly_movement, funnel.subscriber_retention_cohorts, funnel.residents_estimate,
     funnel.project_filter_values, funnel.neighbourhood_filter_values, funnel.filters_document,
     visits.visit_summary, visits.visit_monthly, visits.chores_summary, visits.chores_monthly,
-    visits.visit_duration_histogram, visits.task_distribution_top30, visits.bookings_by_source,
+    visits.visit_duration_histogram, visits.task_distribution_top30, visits.chore_associations, visits.bookings_by_source,
     visits.bookings_by_source_monthly, visits.last_minute_by_user_type, visits.last_minute_monthly,
     visits.upsell_origin_monthly, visits.cancellations_by_category_source, visits.cancellations_monthly_category,
     visits.cancellations_monthly_app_admin, visits.visit_enriched,
@@ -32,6 +32,7 @@ KPIS = {kpi.__name__: kpi for kpi in (
     product.slot_seekers_all_time, product.slot_seekers_weekly, sessions.event_sessions,
     extracts.unit_funnel_extract, extracts.visit_cube_monthly, extracts.chores_cube_monthly,
     extracts.ratings_cube_monthly, extracts.site_scorecard, quality.source_profile, quality.kpi_invariant_checks,
+    outlook.subscriber_churn_risk, outlook.weekly_booking_forecast,
 )}
 
 

@@ -243,6 +243,48 @@ GROUP BY t.title ORDER BY count DESC, task_name LIMIT 30
 """
 
 
+def chore_associations(spark: SparkSession, source: Catalog | str) -> DataFrame:
+    """Pairs of chores booked on the same finished or completed visit, in both directions.
+
+    ``confidence`` is the share of visits with ``chore`` that also have ``other_chore``;
+    ``lift`` compares it with the share among all visits. Visits with the same set of
+    chores are counted together before any pair is formed.
+    """
+    cat = open_catalog(spark, source)
+    sets = (cat.table("visit_task").filter((F.col("entity_type") == "task") & F.col("title").isNotNull())
+            .groupBy("visit_id").agg(F.sort_array(F.collect_set("title")).alias("chores")))
+    visits = visits_in_scope(cat, None, DONE_STATUSES).select("visit_id", "unit_id")
+    per_unit = sets.join(visits, "visit_id").groupBy("unit_id", "chores").agg(F.count("*").alias("n"))
+    baskets = (per_unit.join(live_units(cat).select("unit_id"), "unit_id")
+               .groupBy("chores").agg(F.sum("n").alias("n")))
+    pairs = (baskets.select("chores", "n", F.explode("chores").alias("chore"))
+             .select("chore", F.explode("chores").alias("other_chore"), "n")
+             .groupBy("chore", "other_chore").agg(F.sum("n").alias("together")))
+    single = pairs.filter("chore = other_chore")  # a chore meets itself on each of its visits
+    total = baskets.agg(F.sum("n")).scalar().cast("double")
+    return (pairs.filter("chore != other_chore")
+            .join(single.select("chore", F.col("together").alias("n_chore")), "chore")
+            .join(single.select("other_chore", F.col("together").alias("n_other")), "other_chore")
+            .select("chore", "other_chore", F.col("together").alias("visits_together"),
+                    (F.col("together") / F.col("n_chore")).alias("confidence"),
+                    (F.col("together") * total / (F.col("n_chore").cast("double") * F.col("n_other"))).alias("lift")))
+
+
+CHORE_ASSOCIATIONS_SQL = """
+WITH b AS (SELECT DISTINCT t.visit_id, t.title
+           FROM visit_task t JOIN visit v ON t.visit_id = v.visit_id JOIN unit u ON v.unit_id = u.unit_id
+                JOIN site s ON u.site_id = s.site_id
+           WHERE NOT s.is_test AND s.status = 'ACTIVE' AND t.entity_type = 'task' AND t.title IS NOT NULL
+                 AND v.status IN ('FINISHED','COMPLETED')),
+c AS (SELECT title, count(*) AS n FROM b GROUP BY title)
+SELECT x.title AS chore, y.title AS other_chore, count(*) AS visits_together, count(*) / any_value(cx.n) AS confidence,
+       count(*) / any_value(cx.n) / (any_value(cy.n) / (SELECT count(DISTINCT visit_id) FROM b)) AS lift
+FROM b x JOIN b y ON x.visit_id = y.visit_id AND x.title != y.title
+     JOIN c cx ON x.title = cx.title JOIN c cy ON y.title = cy.title
+GROUP BY x.title, y.title
+"""
+
+
 # --- booking source ---------------------------------------------------------
 
 def member_pairs(cat: Catalog) -> DataFrame:
