@@ -43,8 +43,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of linked near duplicates, keep the document with the smallest id."""
-    gone = find_near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_stage_id")).distinct()
+    """Of linked near duplicates, keep the document with the smallest id.
+
+    Documents are linked from a similarity of 0.8; the number of bands finds such a pair
+    with a probability of 0.99999.
+    """
+    gone = find_near_copies(docs, percent=80, bands=38).where("NOT kept").select(F.col("doc_id").alias("_stage_id")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["_stage_id"], "left_anti").select(*docs.columns)
 
 

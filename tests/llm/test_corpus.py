@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from hearth.llm.byte_bpe import PATTERN, Vocabulary, decode_documents, encode_documents, round_trip_digests
 from hearth.llm.chat import format_conversations, read_conversations
 from hearth.llm.exact_dedup import find_copies, grow_directory
@@ -188,3 +189,10 @@ def test_conversations_come_back(spark):
     assert found[1].turns_sha256 == digest(f"user\n{said}\nassistant\n{said}\nuser\n\nassistant\nb\nuser\nlast\n")
     assert (found[1].n_turns, found[1].loss_chars, found[1].loss_sha256) == (5, len(said) + 1, digest(said + "b"))
     assert (found[2].turns_sha256, found[2].loss_chars) == (digest("user\ny\n\nx\n"), 0)
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{n}" for n in range(104)]  # 100 shingles; a changed word inside changes 5 of them
+    changed = lambda *at: " ".join("new" if n in at else w for n, w in enumerate(words))
+    docs = spark.createDataFrame([(1, changed()), (2, changed(20, 60)), (3, changed(10, 30, 50, 70))], "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_copies(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]  # 90 of 110 and 80 of 120 in common
