@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 
 from hearth.llm.byte_bpe import encode_documents
 from hearth.llm.exact_dedup import find_copies, normalized
-from hearth.llm.language import UNKNOWN, identify_languages, learn_languages
+from hearth.llm.language import UNKNOWN, has_letter, identify_languages, learn_languages
 from hearth.llm.mixing import mix_sources
 from hearth.llm.near_dedup import find_near_copies
 from hearth.llm.queries import tokenizer_file
 from hearth.llm.storage import keep
 
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter, or whose language stays unclear; fill in languages that are missing."""
+    """Drop documents without a letter; fill in languages that are missing, if any could be learned."""
     model = learn_languages(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    found = identify_languages(docs, model, prediction_column="_stage_lang", score_column="_stage_score")
-    clear = found.where((F.col("_stage_lang") != UNKNOWN) & (F.col("_stage_score") >= LEAST_LANGUAGE_SCORE))
-    return clear.withColumn("lang", F.coalesce("lang", "_stage_lang")).select(*docs.columns)
+    found = identify_languages(docs.where(has_letter("text")), model, prediction_column="_stage_lang", score_column="_stage_score")
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("_stage_lang", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -224,8 +224,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                                              names=[*kept, prediction_column, score_column])
 
     fields = [*docs.schema.fields, T.StructField(prediction_column, T.StringType()), T.StructField(score_column, T.DoubleType())]
-    return docs.withColumn("_letters", _has_letter(F.col(text_column))).mapInArrow(identify, T.StructType(fields))
+    return docs.withColumn("_letters", has_letter(text_column)).mapInArrow(identify, T.StructType(fields))
 
 
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
+def has_letter(text: str) -> Column:
+    """Whether the text column holds a letter of any script; null if it is null."""
+    return F.col(text).rlike(r"\p{L}")

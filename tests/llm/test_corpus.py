@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, keep_known_languages
 from hearth.llm.byte_bpe import PATTERN, Vocabulary, decode_documents, encode_documents, round_trip_digests
 from hearth.llm.chat import format_conversations, read_conversations
 from hearth.llm.exact_dedup import find_copies, grow_directory
@@ -196,3 +196,11 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     changed = lambda *at: " ".join("new" if n in at else w for n, w in enumerate(words))
     docs = spark.createDataFrame([(1, changed()), (2, changed(20, 60)), (3, changed(10, 30, 50, 70))], "doc_id long, text string")
     assert [r.doc_id for r in drop_near_copies(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]  # 90 of 110 and 80 of 120 in common
+
+
+def test_pipeline_keeps_all_texts_with_letters(spark, odd):
+    kept = lambda docs: sorted((r.doc_id, r.lang) for r in keep_known_languages(spark, docs, "").where("doc_id IS NOT NULL").collect())
+    lettered = [(r[0], None) for r in ODD if r[0] is not None and re.search("[a-z]", r[1] or "", re.I)]
+    assert kept(odd.withColumn("lang", F.lit(None).cast("string"))) == lettered  # nothing to learn from
+    docs = spark.createDataFrame([(n, "same text", lang) for n, lang in enumerate(["aa", "bb", "cc"])] + [(3, "12 !", "aa")], "doc_id long, text string, lang string")
+    assert kept(docs) == [(0, "aa"), (1, "bb"), (2, "cc")]  # each language has a probability of a third
