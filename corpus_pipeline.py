@@ -40,13 +40,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of linked near duplicates, keep the document with the smallest id.
+    """Of linked near duplicates, keep the document with the smallest id, and one without an id only if none has one.
 
     Documents are linked from a similarity of 0.8; the number of bands finds such a pair
-    with a probability of 0.99999.
+    with a probability of 0.99999. Documents that share an id are told apart by their texts.
     """
-    gone = find_near_copies(docs, percent=80, bands=38).where("NOT kept").select(F.col("doc_id").alias("_stage_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_stage_id"], "left_anti").select(*docs.columns)
+    marked = docs.withColumn("_stage_row", F.xxhash64("doc_id", "text"))
+    groups = find_near_copies(marked, "_stage_row", percent=80, bands=38).select("_stage_row", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_stage_row"))["_stage_row"]
+    kept = marked.select("_stage_row", "doc_id").join(groups, "_stage_row").groupBy("component_id").agg(first.alias("_stage_row"))
+    return marked.join(kept, "_stage_row", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

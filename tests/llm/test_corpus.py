@@ -204,3 +204,12 @@ def test_pipeline_keeps_all_texts_with_letters(spark, odd):
     assert kept(odd.withColumn("lang", F.lit(None).cast("string"))) == lettered  # nothing to learn from
     docs = spark.createDataFrame([(n, "same text", lang) for n, lang in enumerate(["aa", "bb", "cc"])] + [(3, "12 !", "aa")], "doc_id long, text string, lang string")
     assert kept(docs) == [(0, "aa"), (1, "bb"), (2, "cc")]  # each language has a probability of a third
+
+
+def test_pipeline_drops_near_copies_by_row(spark):
+    a, b, c = (prose(120) for _ in range(3))
+    near = lambda text: text + " end"
+    rows = [(1, a), (2, near(a)), (2, b), (None, near(near(a))), (3, c), (3, near(c)), (None, "own text"), (None, None)]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {(r.doc_id, r.text) for r in left} - {(3, c), (3, near(c))} == {(1, a), (2, b), (None, "own text"), (None, None)}
+    assert len(left) == 5  # one of the two near copies that share an id
