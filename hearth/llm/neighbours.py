@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearth.llm.storage import keep
 
 _FOUND = "query_id long, vec_id long, score double"
+_GROUP = ["part", "query_slice", "slice"]
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -57,13 +58,30 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
 
 
+def deal_slices(asked: DataFrame, held: DataFrame, asked_sizes: np.ndarray, held_sizes: np.ndarray, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides of each part into slices of about ``slice_rows`` rows.
+
+    A row is repeated for each slice of the other side, so that every two rows of a part
+    meet in exactly one group of part, query_slice and slice. Sizes are indexed by part.
+    """
+    def slices(sizes: np.ndarray) -> Column:
+        return F.element_at(F.lit(np.maximum(1, -(-sizes // slice_rows)).tolist()), F.col("part").cast("int") + 1)
+
+    def dealt(side: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray) -> DataFrame:
+        return side.withColumn(own, F.pmod(F.xxhash64("id", "vector"), slices(own_sizes)).cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), slices(other_sizes).cast("int") - 1)))
+
+    return dealt(asked, "query_slice", asked_sizes, "slice", held_sizes), dealt(held, "slice", held_sizes, "query_slice", asked_sizes)
+
+
 def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vector_column: str = "embedding", *,
             k: int = 20, tables: int = 8, probes: int = 16, least_candidates: int = 400, slice_rows: int = 8192) -> DataFrame:
     """The ``k`` rows of the largest inner product with each row that ``queries`` selects, the row itself left out.
 
     A query visits its ``probes`` nearest cells in each of ``tables`` tables, and more
     until they hold ``least_candidates`` vectors, so that small tables are searched
-    whole. Cells of more than ``slice_rows`` vectors are dealt to several tasks.
+    whole. A cell's vectors and the queries that visit it are dealt into slices of about
+    ``slice_rows`` each, and every two slices meet in a group of their own.
     Vectors that are not :func:`usable` or have another length than most take no
     part. Rows that repeat an id count as one candidate by their best score.
 
@@ -90,9 +108,9 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     counts = np.zeros(tables * hashing.value.cells, np.int64)
     for part, n in placed.groupBy("part").count().collect():
         counts[part] = n
-    slices = np.maximum(1, -(-counts // slice_rows))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Small batches of queries, with the place of a query in its batch and the cell of each visit."""
         cells = hashing.value.cells
         for whole in batches:
             for batch in (whole.slice(n, 1024) for n in range(0, whole.num_rows, 1024)):
@@ -101,12 +119,18 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
                     order = np.argsort(-hashing.value.nearness(x, table), axis=1, kind="stable") + table * cells
                     before = np.cumsum(counts[order], axis=1) - counts[order]
                     query, rank = np.nonzero(((np.arange(cells) < probes) | (before < least_candidates)) & (counts[order] > 0))
-                    part = order[query, rank]
-                    each = slices[part]
-                    number = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-                    query = pa.array(np.repeat(query, each))
-                    yield pa.record_batch({"part": pa.array(np.repeat(part, each)), "slice": pa.array(number),
-                                           "id": batch.column("id").take(query), "vector": batch.column("vector").take(query)})
+                    yield batch, query, order[query, rank]
+
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(counts), np.int64)
+        for _, _, part in visits(batches):
+            total += np.bincount(part, minlength=len(total))
+        yield pa.record_batch({"part": pa.array(np.flatnonzero(total)), "n": pa.array(total[total > 0])})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, query, part in visits(batches):
+            query = pa.array(query)
+            yield pa.record_batch({"part": pa.array(part), "id": batch.column("id").take(query), "vector": batch.column("vector").take(query)})
 
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not asked.num_rows or not held.num_rows:
@@ -126,10 +150,14 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
             found.append((q_id[start + a[top]], v_id[b[top]], exact[top]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)), strict=True)))
 
-    each_slice = F.element_at(F.lit(slices.tolist()), F.col("part").cast("int") + 1)
-    held = placed.withColumn("slice", F.pmod(F.xxhash64("id"), each_slice))
-    asked = rows.where("asks").select("id", "vector").mapInArrow(ask, "part long, slice long, id long, vector array<double>")
-    found = asked.groupBy("part", "slice").cogroup(held.groupBy("part", "slice")).applyInArrow(rank, _FOUND)
+    queries_only = rows.where("asks").select("id", "vector")
+    visited = np.zeros(len(counts), np.int64)
+    for part, n in queries_only.mapInArrow(count_visits, "part long, n long").groupBy("part").agg(F.sum("n")).collect():
+        visited[part] = n
+
+    asked = queries_only.mapInArrow(ask, "part long, id long, vector array<double>")
+    asked, held = deal_slices(asked, placed, visited, counts, slice_rows)
+    found = asked.groupBy(*_GROUP).cogroup(held.groupBy(*_GROUP)).applyInArrow(rank, _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

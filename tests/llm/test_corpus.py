@@ -17,7 +17,7 @@ from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
 from hearth.llm.mixing import mix_sources
 from hearth.llm.near_dedup import find_near_copies
-from hearth.llm.neighbours import nearest
+from hearth.llm.neighbours import deal_slices, nearest
 from hearth.llm.quality import learn_quality, score_quality
 from hearth.llm.token_files import open_sequences, read_token_files, sequence, write_token_files
 
@@ -172,6 +172,17 @@ def test_neighbours_against_all_products(spark):
     assert len(few) == 4 and nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_and_vectors_of_a_cell_meet_once_in_small_groups(spark):
+    side = lambda n: spark.range(n).select(F.lit(0).cast("long").alias("part"), "id", F.array(F.col("id").cast("double")).alias("vector"))
+    asked, held = deal_slices(side(1000), side(500), np.array([1000]), np.array([500]), 100)
+    group = ["part", "query_slice", "slice"]
+    for rows in (asked, held):
+        sizes = [r["count"] for r in rows.groupBy(*group).count().collect()]
+        assert len(sizes) == 50 and max(sizes) < 150
+    met = asked.select(*group, F.col("id").alias("query")).join(held, group)
+    assert met.count() == met.select("query", "id").distinct().count() == 500_000
+
+
 def test_lines_on_many_sites_go(spark, odd, nothing):
     rows = [(n, f"own {n}\n  Imprint \n\nnear {n % 2}", f"site{n % 12}") for n in range(48)] + [(99, "Imprint\nx", None), (98, None, "site1")]
     found = {r.doc_id: r for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), least_sites=7).collect()}
