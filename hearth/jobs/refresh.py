@@ -20,7 +20,8 @@ import datetime as dt
 import uuid as _uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from hearth.plans import extracts, funnel, noslots, product, quality, ratings, visits
@@ -95,6 +96,14 @@ def datasets(as_of: dt.datetime) -> list[tuple[str, Callable[[SparkSession, Cata
     ]
 
 
+def star_document(stars: DataFrame) -> DataFrame:
+    """The star distribution as one row: the lists visit and app, each with the counts by star."""
+    def of(kind: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("star", "count")))).alias(kind)
+
+    return stars.agg(of("visit"), of("app"))
+
+
 def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
                 as_of: dt.datetime | None = None) -> list[tuple[str, int | None, bool]]:
     """Recompute and write every dataset; returns (dataset, row_count, written) per dataset."""
@@ -113,6 +122,8 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
             cached = result = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
             rows = result.count()
             if rows > 0:
+                if name == "rating_star_distribution":
+                    result = star_document(result)
                 if name not in MANY_ROWS:
                     result = result.orderBy(*[c for c, kind in result.dtypes if not kind.startswith("map")])
                 if name in JSON_DATASETS:

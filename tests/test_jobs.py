@@ -70,6 +70,9 @@ def test_refresh_writes_every_dataset_then_manifest(spark, sf0001, tmp_path):
         if r.written:
             assert glob.glob(f"{out}/{r.dataset}.*/part-*"), r.dataset
     assert glob.glob(f"{out}/_source_profile.csv/part-*")
+    stars = json.loads(open(glob.glob(f"{out}/rating_star_distribution.json/part-*")[0]).read())
+    counts = {(r.kind, r.star): r["count"] for r in ratings.rating_star_distribution(spark, sf0001).collect()}
+    assert stars == {kind: [{"star": n, "count": counts[kind, n]} for n in range(1, 6)] for kind in ("visit", "app")}
     stamp = json.loads(open(glob.glob(f"{out}/last_updated.json/part-*")[0]).read())["updated_at"]
     assert stamp.endswith("Z")
     rerun = {(r[0], r[1]) for r in refresh_all(spark, sf0001, out)}
