@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm.alignment import align_tokenizers
 from hearth.llm.byte_bpe import round_trip_digests
+from hearth.llm.divergence import audit_sources
 from hearth.llm.exact_dedup import find_copies
 from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
@@ -19,6 +21,7 @@ from hearth.llm.mixing import mix_sources
 from hearth.llm.near_dedup import find_near_copies
 from hearth.llm.neighbours import nearest
 from hearth.llm.quality import learn_quality, score_quality
+from hearth.llm.secrets import find_secrets
 from hearth.llm.storage import fresh_path
 from hearth.llm.token_files import read_token_files, write_token_files
 
@@ -83,3 +86,18 @@ def boilerplate_free_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents whose shingle sets overlap by 85 percent or more."""
     return find_near_copies(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return audit_sources(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How two public tokenizers cut every document, and how usual the links between their tokens are."""
+    return align_tokenizers(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds what looks like a secret."""
+    return find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -67,11 +67,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return _encode(letters, kept[:-1][begins], kept[offsets])
 
 
-def split_spaced_words(texts: pa.Array) -> Words:
+def split_spaced_words(texts: pa.Array, only_at_spaces: bool = False) -> Words:
     """Words with the white space before them; white space that ends a text is a piece of its own.
 
     The pieces of a text, end to end, are the text. A piece never starts inside
-    a run of white space, characters beyond ASCII included.
+    a run of white space, characters beyond ASCII included. ``only_at_spaces`` starts
+    pieces at ``\\x20`` alone and leaves other white space inside them.
     """
     data, offsets = text_bytes(texts)
     begins = SPACE[data]
@@ -83,6 +84,8 @@ def split_spaced_words(texts: pa.Array) -> Words:
         for back, byte in enumerate(reversed(form), 1):
             same &= data[np.maximum(wide - back, 0)] == byte
         begins[wide[same]] = False
+    if only_at_spaces:
+        begins &= data == 0x20
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     return _encode(data, np.flatnonzero(begins), offsets)
 
