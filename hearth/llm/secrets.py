@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ SENSITIVE = re.compile(
     r"""[A-Za-z_-]{0,12}["'`]?[\x20\t]{0,4}(?:[:=]|=>|\x20is\x20)?[\x20\t]{0,4}["'`]?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})""",
     re.IGNORECASE | re.ASCII)
 
+#: What a text with any span must hold. Arrow's search for it is many times faster than Python's.
+SUSPICIOUS = [r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]""", ACCESS.pattern, HEX.pattern,
+              r"""(?i)(password|passwd|passphrase|pwd|secret|token|credential|private|signature|session|cookie|bearer|auth|access|key)"""
+              r"""[A-Za-z_-]{0,12}["'`]?[\x20\t]{0,4}([:=]|=>|\x20is\x20)?[\x20\t]{0,4}["'`]?[A-Za-z0-9+/_=-]{16}"""]
+
 #: Words that identifiers are made of.
 IDENTIFIERS = """
 access account action address admin amount application argument array async attribute authentication authorization
@@ -94,7 +101,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             out: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "base_sha256", "n_novel", "spans")}
-            for text in batch.column("text").to_pylist():
+            texts = batch.column("text")
+            suspicious = reduce(pc.or_, [pc.match_substring_regex(texts, pattern) for pattern in SUSPICIOUS])
+            for text in pc.if_else(suspicious, texts, "").to_pylist():
                 known = known_forms(text)
                 novel = novel_strings(text, known, least_novelty, context)
                 for place, name in enumerate(("n_assign", "n_access", "n_hex")):
