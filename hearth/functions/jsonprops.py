@@ -19,14 +19,27 @@ SUBSCRIPTION_FREQUENCIES = (
 REQUEST_SCHEMA = T.ArrayType(T.StructType([T.StructField("frequency", T.StringType(), True)]))
 
 
+def _alone(text: Column) -> Column:
+    """The text in brackets: as an array, one JSON value and nothing after it has one element."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def parse_properties(properties: Column) -> Column:
-    """Struct of the known property fields; NULL fields when unparsable or missing."""
-    return F.from_json(properties, PROPERTIES_SCHEMA)
+    """Struct of the known property fields; NULL fields when unparsable or missing.
+
+    Text after the object, single quotes and anything but an object are unparsable.
+    """
+    parsed = F.from_json(_alone(properties), T.ArrayType(PROPERTIES_SCHEMA), STRICT)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def request_items(request: Column) -> Column:
     """Array of request elements; a bare object parses as a one-element array."""
-    return F.from_json(request, REQUEST_SCHEMA)
+    parsed = F.from_json(_alone(request), T.ArrayType(T.StringType()), STRICT)
+    return F.from_json(F.when(F.size(parsed) == 1, parsed[0]), REQUEST_SCHEMA)
 
 
 def visit_type(frequency: Column) -> Column:

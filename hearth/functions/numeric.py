@@ -18,6 +18,11 @@ def round_half_even(col: Column, scale: int = 0) -> Column:
     return F.bround(col.cast("double"), scale)
 
 
+def number_or_null(text: Column) -> Column:
+    """The double that a text writes in decimal digits; NULL for any other text, such as 12d, 0x10 or NaN."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den in double, NULL when den is 0 or NULL."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

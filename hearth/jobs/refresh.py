@@ -38,8 +38,17 @@ JSON_DATASETS = {
     "review_sentiment_counts", "rating_star_distribution", "noslot_summary", "noslot_incidents_summary",
     "filters_document", "slot_seekers_all_time",
 }
-# Grows with the units served: written by many tasks, in no order.
-MANY_ROWS = {"unit_funnel_extract"}
+# Grows with the units served: dealt by key into a fixed number of sorted files, the same in every run.
+MANY_ROWS = {"unit_funnel_extract": "apt_id"}
+EXTRACT_FILES = 32
+# Pages of the dashboard that read one document: its parts and the datasets that they hold.
+DOCUMENTS = {
+    "last_minute_document": {"by_user_type": "last_minute_by_user_type", "timeseries": "last_minute_monthly"},
+    "cancellations_document": {"summary": "cancellations_by_category_source", "by_category": "cancellations_monthly_category",
+                               "by_source": "cancellations_monthly_app_admin"},
+    "bookings_document": {"summary": "bookings_by_source", "timeseries": "bookings_by_source_monthly"},
+    "noslot_incidents_document": {"summary": "noslot_incidents_summary", "timeseries": "noslot_incidents_monthly"},
+}
 PRODUCT_DATASETS = {
     "page_load_daily_quantiles", "login_rate_daily", "review_step_monthly_users", "signup_funnel_monthly",
     "slot_seekers_monthly", "slot_seekers_all_time", "slot_seekers_weekly",
@@ -104,6 +113,29 @@ def star_document(stars: DataFrame) -> DataFrame:
     return stars.agg(of("visit"), of("app"))
 
 
+def _write(name: str, result: DataFrame, out_dir: str) -> None:
+    if name == "rating_star_distribution":
+        result = star_document(result)
+    order = [c for c, kind in result.dtypes if not kind.startswith("map")]
+    if name in MANY_ROWS:
+        result = result.repartition(EXTRACT_FILES, MANY_ROWS[name]).sortWithinPartitions(*order)
+    else:
+        result = result.orderBy(*order)
+    if name in JSON_DATASETS:
+        write_json(result, f"{out_dir}/{name}.json")
+    else:
+        write_csv(result, f"{out_dir}/{name}.csv", one_file=name not in MANY_ROWS)
+
+
+def document(parts: dict[str, DataFrame]) -> DataFrame:
+    """One row with a column for each part: the sorted list of its rows. Every part is one row per period or group."""
+    columns = [df.agg(F.array_sort(F.collect_list(F.struct(*df.columns))).alias(name)) for name, df in parts.items()]
+    first, *others = columns
+    for other in others:
+        first = first.crossJoin(other)  # one row each
+    return first
+
+
 def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
                 as_of: dt.datetime | None = None) -> list[tuple[str, int | None, bool]]:
     """Recompute and write every dataset; returns (dataset, row_count, written) per dataset."""
@@ -117,25 +149,31 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
     except Exception:  # an event log that can't be read must not stop the relational datasets
         write_csv(quality.source_profile(spark, cat, relational), f"{out_dir}/_source_profile.csv")
     report: list[tuple[str, int | None, bool]] = []
-    for name, build in datasets(run_time):
-        try:
-            cached = result = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
-            rows = result.count()
-            if rows > 0:
-                if name == "rating_star_distribution":
-                    result = star_document(result)
-                if name not in MANY_ROWS:
-                    result = result.orderBy(*[c for c, kind in result.dtypes if not kind.startswith("map")])
-                if name in JSON_DATASETS:
-                    write_json(result, f"{out_dir}/{name}.json")
-                else:
-                    write_csv(result, f"{out_dir}/{name}.csv", one_file=name not in MANY_ROWS)
+    parts = {name for members in DOCUMENTS.values() for name in members.values()}
+    kept: dict[str, DataFrame] = {}
+    try:
+        for name, build in datasets(run_time):
+            cached = None
+            try:
+                cached = build(spark, cat).persist(StorageLevel.MEMORY_AND_DISK)
+                rows = cached.count()
+                if rows > 0:
+                    _write(name, cached, out_dir)
+                report.append((name, rows, rows > 0))
+                if name in parts:
+                    kept[name] = cached
+            except Exception:
+                if name not in PRODUCT_DATASETS:
+                    raise
+                report.append((name, None, False))
+            finally:
+                if cached is not None and name not in kept:
+                    cached.unpersist()
+        for name, members in DOCUMENTS.items():
+            write_json(document({part: kept[dataset] for part, dataset in members.items()}), f"{out_dir}/{name}.json")
+    finally:
+        for cached in kept.values():
             cached.unpersist()
-            report.append((name, rows, rows > 0))
-        except Exception:
-            if name not in PRODUCT_DATASETS:
-                raise
-            report.append((name, None, False))
     write_manifest(spark, f"{out_dir}/last_updated.json", run_time)
     return report
 

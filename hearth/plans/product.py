@@ -17,14 +17,27 @@ from pyspark.sql import functions as F
 
 from hearth.functions.calendar import instant, month_key, utc_day, week_key
 from hearth.functions.jsonprops import parse_properties
-from hearth.functions.numeric import pct, round_half_even
+from hearth.functions.numeric import number_or_null, pct, round_half_even
 from hearth.operators.quantiles import approx_percentiles, exact_percentiles
 from hearth.sources.catalog import Catalog, open_catalog
 
 
-def events(cat: Catalog) -> DataFrame:
-    """Product events with the known properties parsed once (struct column ``p``)."""
-    pe = cat.table("product_event")
+def events(cat: Catalog, start: Column | None = None, end: Column | None = None) -> DataFrame:
+    """Product events from ``start`` to ``end`` with the known properties (struct column ``p``).
+
+    A catalog with the table ``typed_event`` (:func:`hearth.streaming.events.with_event_table`)
+    serves them from there: no JSON is parsed, and only the folders of the wanted days are read.
+    """
+    typed = cat.has("typed_event")
+    pe = cat.table("typed_event" if typed else "product_event")
+    for bound, compare in ((start, Column.__ge__), (end, Column.__le__)):
+        if bound is not None:
+            pe = pe.filter(compare(F.col("ts"), bound))
+            if typed:
+                pe = pe.filter(compare(F.col("event_date"), utc_day(bound)))
+    if typed:
+        p = F.struct("scope", "label", F.col("is_test").alias("isTest"), F.col("country").alias("$geoip_country_code"), "value")
+        return pe.select("uuid", "event", "ts", "received_at", "distinct_id", p.alias("p"))
     return pe.select("uuid", "event", "ts", "received_at", "distinct_id",
                      parse_properties(F.col("properties")).alias("p"))
 
@@ -48,11 +61,8 @@ REVIEW_STEP_SCOPE = "subscription-review-before-booking"
 def review_step_monthly_users(spark: SparkSession, source: Catalog | str, date_from: str | None = None,
                               date_to: str | None = None) -> DataFrame:
     """Monthly distinct users who viewed the review-before-booking step."""
-    rows = events(open_catalog(spark, source)).filter((_ev() == "view") & (_scope() == REVIEW_STEP_SCOPE))
-    if date_from is not None:
-        rows = rows.filter(F.col("ts") >= F.lit(instant(date_from)))
-    if date_to is not None:
-        rows = rows.filter(F.col("ts") <= F.lit(instant(date_to)))
+    bounds = [None if date is None else F.lit(instant(date)) for date in (date_from, date_to)]
+    rows = events(open_catalog(spark, source), *bounds).filter((_ev() == "view") & (_scope() == REVIEW_STEP_SCOPE))
     pairs = rows.select(month_key("ts").alias("month"), "distinct_id").distinct()
     return pairs.groupBy("month").agg(F.count("*").alias("unique_users"))
 
@@ -142,10 +152,9 @@ def signup_funnel_window(spark: SparkSession, source: Catalog | str, days: int =
     Without ``as_of`` the window ends at the newest event time in the log.
     """
     cat = open_catalog(spark, source)
-    ev = events(cat)
-    end = F.lit(instant(as_of)) if as_of is not None else cat.table("product_event").select(F.max("ts")).scalar()
+    end = F.lit(instant(as_of)) if as_of is not None else events(cat).select(F.max("ts")).scalar()
     start = end - F.make_dt_interval(F.lit(int(days)))
-    rows = ev.filter(_ev().isin(*FUNNEL_EVENTS) & (F.col("ts") >= start) & (F.col("ts") <= end))
+    rows = events(cat, start, end).filter(_ev().isin(*FUNNEL_EVENTS))
     totals = _user_steps(rows, []).agg(*[F.count_if(n).alias(n) for _, _, n in SIGNUP_STEPS])
     stacked = ", ".join(f"{o}, '{name}', {col}" for o, name, col in SIGNUP_STEPS)
     long = totals.select(F.col("view_bedrooms").alias("_top"),
@@ -187,7 +196,7 @@ MAX_LOAD_MS = 60000.0
 
 def page_loads(cat: Catalog) -> DataFrame:
     """Earliest arrival of each performance event with v = load time in ms, kept when 0 < v < 60000."""
-    v = F.coalesce(F.col("p.value").try_cast("double"), F.lit(0.0))
+    v = F.coalesce(number_or_null(F.col("p.value").cast("string")), F.lit(0.0))
     first = (events(cat).filter(_ev() == "performance")
              .groupBy("uuid").agg(F.min(F.struct("received_at", "ts", v.alias("v"))).alias("first")))
     return first.select("first.ts", "first.v").filter((F.col("v") > 0) & (F.col("v") < MAX_LOAD_MS))
@@ -219,12 +228,16 @@ WITH e AS (SELECT DISTINCT ON (uuid) uuid, ts,
 l AS (SELECT * FROM e WHERE v > 0 AND v < 60000)
 """
 
-PAGE_LOAD_DAILY_QUANTILES_SQL = _LOADS_SQL + """
-SELECT (ts AT TIME ZONE 'UTC')::DATE AS date, round_even(avg(v), 0) AS avg_ms,
-       round_even(quantile_cont(v, 0.25), 0) AS p25, round_even(quantile_cont(v, 0.5), 0) AS p50,
-       round_even(quantile_cont(v, 0.75), 0) AS p75, round_even(quantile_cont(v, 0.95), 0) AS p95,
-       count(*) AS count
-FROM l GROUP BY 1
+def _percentile_sql(fraction: float, name: str) -> str:
+    """Interpolated with whole-number weights, so that a value half-way between two whole numbers is exact."""
+    at = f"(n - 1) * {round(fraction * 100)}"
+    return f"round_even((v[{at} // 100 + 1] * (100 - {at} % 100) + v[least({at} // 100 + 2, n)] * ({at} % 100)) / 100, 0) AS {name}"
+
+
+PAGE_LOAD_DAILY_QUANTILES_SQL = _LOADS_SQL + """,
+d AS (SELECT (ts AT TIME ZONE 'UTC')::DATE AS date, avg(v) AS mean, count(*) AS n, list(v ORDER BY v) AS v FROM l GROUP BY 1)
+SELECT date, round_even(mean, 0) AS avg_ms, """ + ", ".join(_percentile_sql(p, f"p{p * 100:.0f}") for p in LOAD_FRACTIONS) + """, n AS count
+FROM d
 """
 
 
@@ -254,14 +267,12 @@ def page_load_monthly_bands(spark: SparkSession, source: Catalog | str) -> DataF
         *[round_half_even(F.col(n)).alias(n) for n in names], "under_2s", "btw_2_5s", "btw_5_10s", "over_10s")
 
 
-PAGE_LOAD_MONTHLY_BANDS_SQL = _LOADS_SQL + """
-SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS event_count, round_even(avg(v), 0) AS avg_ms,
-       round_even(quantile_cont(v, 0.5), 0) AS p50, round_even(quantile_cont(v, 0.75), 0) AS p75,
-       round_even(quantile_cont(v, 0.9), 0) AS p90, round_even(quantile_cont(v, 0.95), 0) AS p95,
-       round_even(quantile_cont(v, 0.99), 0) AS p99,
-       count(*) FILTER (WHERE v < 2000) AS under_2s, count(*) FILTER (WHERE v >= 2000 AND v < 5000) AS btw_2_5s,
-       count(*) FILTER (WHERE v >= 5000 AND v < 10000) AS btw_5_10s, count(*) FILTER (WHERE v >= 10000) AS over_10s
-FROM l GROUP BY 1
+PAGE_LOAD_MONTHLY_BANDS_SQL = _LOADS_SQL + """,
+m AS (SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m') AS month, avg(v) AS mean, count(*) AS n, list(v ORDER BY v) AS v FROM l GROUP BY 1)
+SELECT month, n AS event_count, round_even(mean, 0) AS avg_ms, """ + ", ".join(_percentile_sql(p, f"p{p * 100:.0f}") for p in BAND_FRACTIONS) + """,
+       len(list_filter(v, lambda x: x < 2000)) AS under_2s, len(list_filter(v, lambda x: x >= 2000 AND x < 5000)) AS btw_2_5s,
+       len(list_filter(v, lambda x: x >= 5000 AND x < 10000)) AS btw_5_10s, len(list_filter(v, lambda x: x >= 10000)) AS over_10s
+FROM m
 """
 
 # --- login rate -------------------------------------------------------------

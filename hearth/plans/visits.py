@@ -529,15 +529,17 @@ def visit_enriched(spark: SparkSession, source: Catalog | str,
 
     The output keeps one row per visit, so the visit side cannot be reduced
     before the unit join; AQE's skew-join split handles units that hold many
-    visits.
+    visits. Visits without an actor match no member; a key of their own each
+    spreads them over all tasks of the member lookup.
     """
     cat = open_catalog(spark, source)
     spec = as_spec(filters)
     visits = visits_in_scope(cat, spec, None)
     units = live_units(cat, spec)
     joined = visits.join(units, "unit_id")
-    members = member_pairs(cat).withColumnRenamed("account_id", "changed_by_account")
-    rows = joined.join(members, ["unit_id", "changed_by_account"], "left")
+    booker = F.struct(F.col("changed_by_account").alias("account"), F.when(F.col("changed_by_account").isNull(), F.col("visit_id")).alias("visit"))
+    members = member_pairs(cat).select("unit_id", F.struct(F.col("account_id").alias("account"), F.lit(None).cast("long").alias("visit")).alias("booker"), "is_member")
+    rows = joined.withColumn("booker", booker).join(members, ["unit_id", "booker"], "left")
     return rows.select(
         "visit_id", "unit_id", "project", "neighbourhood", "unit_status", "status",
         month_key("visit_date").alias("visit_month"),

@@ -73,6 +73,16 @@ class Catalog:
             self._frames[name] = df
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        """Whether ``name`` was registered or has a reader of its own; the folder isn't searched."""
+        return name in self._frames or name in self.readers
+
+    def with_tables(self, **tables: DataFrame) -> "Catalog":
+        """A catalog like this one that has ``tables`` instead of its own of these names."""
+        other = Catalog(self.spark, self.root, readers=self.readers, schemas=self.schemas, validate=self.validate)
+        other._frames = self._frames | tables
+        return other
+
     def register(self, name: str, df: DataFrame) -> None:
         """Use ``df`` as table ``name`` (derived inputs, fixtures)."""
         self._frames[name] = df
@@ -87,16 +97,16 @@ def open_catalog(spark: SparkSession, source: "Catalog | str") -> Catalog:
     return Catalog(spark, str(source))
 
 
-def jdbc_reader(url: str, table: str, key: str, lower: int, upper: int, partitions: int,
+def jdbc_reader(url: str, table: str, predicates: list[str],
                 properties: dict[str, str] | None = None) -> Callable[[SparkSession], DataFrame]:
-    """Partitioned JDBC scan of a relational table, split on a numeric key range.
+    """Parallel JDBC scan of a relational table, one read for each predicate.
 
-    Credentials come from ``properties`` supplied by the caller's environment
+    :func:`hearth.sources.splits.range_predicates` makes predicates that share the rows
+    out evenly. Credentials come from ``properties`` supplied by the caller's environment
     or secret store, never from code.
     """
 
     def read(spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
-                               numPartitions=partitions, properties=properties or {})
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
 
     return read

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.calendar import utc_day
 from hearth.functions.jsonprops import parse_properties
+from hearth.functions.numeric import number_or_null
 from hearth.session import source_dir
 from hearth.sources.catalog import Catalog, open_catalog
 
@@ -27,7 +28,7 @@ def typed_columns() -> list[Column]:
     return [F.col("uuid"), F.col("event"), F.col("ts"), F.col("received_at"), F.col("distinct_id"),
             utc_day("ts").alias("event_date"), p["scope"].alias("scope"), p["label"].alias("label"),
             p["isTest"].alias("is_test"), p["$geoip_country_code"].alias("country"),
-            p["value"].try_cast("double").alias("value")]
+            number_or_null(p["value"]).alias("value")]
 
 
 def typed_events(spark: SparkSession, source: Catalog | str) -> DataFrame:
@@ -44,6 +45,11 @@ def event_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(table_path).select(*TYPED_COLUMNS)
 
 
+def with_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> Catalog:
+    """The catalog ``source``, with the typed event table in place of the raw log for all product-event KPIs."""
+    return open_catalog(spark, source).with_tables(typed_event=event_table(spark, table_path))
+
+
 def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> int:
     """Append newly seen uuids to the event table at ``table_path``, partitioned by event_date.
 

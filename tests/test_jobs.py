@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.jobs.refresh import kpi_daily_refresh, refresh_all
+from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all
 from hearth.oracle import diff, rows_of_spark
 from hearth.plans import extracts, funnel, noslots, product, quality, ratings, visits
 from hearth.sources.catalog import Catalog, SchemaMismatch
@@ -61,6 +61,10 @@ def test_batch_event_table_load_is_idempotent(spark, sf0001, tmp_path):
     assert spark.read.parquet(path).count() == added
 
 
+def _contents(folder):
+    return [open(name).read() for name in sorted(glob.glob(f"{folder}/part-*"), key=lambda name: name.rsplit("/", 1)[1][:10])]
+
+
 def test_refresh_writes_every_dataset_then_manifest(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     report = kpi_daily_refresh(spark, sf0001, out).collect()
@@ -73,10 +77,18 @@ def test_refresh_writes_every_dataset_then_manifest(spark, sf0001, tmp_path):
     stars = json.loads(open(glob.glob(f"{out}/rating_star_distribution.json/part-*")[0]).read())
     counts = {(r.kind, r.star): r["count"] for r in ratings.rating_star_distribution(spark, sf0001).collect()}
     assert stars == {kind: [{"star": n, "count": counts[kind, n]} for n in range(1, 6)] for kind in ("visit", "app")}
+    cancelled = json.loads(open(glob.glob(f"{out}/cancellations_document.json/part-*")[0]).read())
+    assert cancelled.keys() == {"summary", "by_category", "by_source"}
+    assert sum(r["count"] for r in cancelled["summary"]) == sum(r["count"] for r in visits.cancellations_by_category_source(spark, sf0001).collect())
+    months = [r["visit_month"] or "" for r in cancelled["by_source"]]
+    assert months == sorted(months)
+    assert all(glob.glob(f"{out}/{name}.json/part-*") for name in DOCUMENTS)
+    extract = _contents(f"{out}/unit_funnel_extract.csv")
     stamp = json.loads(open(glob.glob(f"{out}/last_updated.json/part-*")[0]).read())["updated_at"]
     assert stamp.endswith("Z")
     rerun = {(r[0], r[1]) for r in refresh_all(spark, sf0001, out)}
     assert rerun == {(r.dataset, r.row_count) for r in report}
+    assert _contents(f"{out}/unit_funnel_extract.csv") == extract
 
 
 def test_refresh_keeps_previous_file_for_empty_result(spark, sf0001, tmp_path):
