@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from hearth.llm.storage import keep
 from hearth.llm.words import SPACE, in_slices, split_words, text_bytes
 
-LONGEST_PIECE = 10
-PART = 32  # longer words are cut into parts of so many bytes
+PART = 32  # words of more bytes are scored by steps, and learned from in parts of so many bytes
 BLOCK = 1 << 15
+STEPS = 256
 UNKNOWN = "und"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,7 +35,8 @@ class Pieces:
         with open(rank_file, "rb") as lines:
             tokens = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
         tokens |= {bytes([b]) for b in range(256)}
-        kept = [t for t in tokens if len(t) <= LONGEST_PIECE and not SPACE[np.frombuffer(t, np.uint8)].any()]
+        kept = [t for t in tokens if not SPACE[np.frombuffer(t, np.uint8)].any()]
+        self.lengths = sorted({len(t) for t in kept})
         with np.errstate(over="ignore"):
             hashes = np.array([self._hash(t) for t in kept], np.uint64)
         self.hashes = np.sort(hashes)
@@ -50,18 +51,24 @@ class Pieces:
             h = (h + np.uint64(byte + 1)) * _BASE
         return h
 
-    def find(self, rows: np.ndarray) -> list[np.ndarray]:
-        """For each piece length from 1: the number of the piece at each place of each row, or ``count`` if there is none."""
-        found, h = [], np.zeros(rows.shape, np.uint64)
+    def find(self, rows: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
+        """For each piece length: the number of the piece at each place of each row, or ``count`` if there is none.
+
+        ``rows`` stand in falling order of ``sizes``; rows shorter than a length are left out of its table.
+        """
+        found, h = {}, np.zeros(rows.shape, np.uint64)
         codes = rows.astype(np.uint64) + np.uint64(1)
-        for length in range(1, min(LONGEST_PIECE, rows.shape[1]) + 1):
-            h = (h[:, :rows.shape[1] - length + 1] + codes[:, length - 1:]) * _BASE
+        for length in range(1, min(self.lengths[-1], rows.shape[1]) + 1):
+            active = int(np.searchsorted(-sizes, -length, side="right"))
+            h = (h[:active, :rows.shape[1] - length + 1] + codes[:active, length - 1:]) * _BASE
+            if length not in self.lengths:
+                continue
             numbers = np.full(h.shape, self.count, np.int32)
             maybe = self.seen[h >> np.uint64(42)]
             at = np.searchsorted(self.hashes, h[maybe])
             at[at == self.count] = 0
             numbers[maybe] = np.where(self.hashes[at] == h[maybe], at, self.count)
-            found.append(numbers)
+            found[length] = numbers
         return found
 
 
@@ -73,55 +80,104 @@ class Parts(NamedTuple):
     word: np.ndarray
 
 
-def _parts(words: pa.Array) -> Parts:
+def _parts(words: pa.Array) -> Iterator[Parts]:
+    """The parts of all words, in blocks of bounded size."""
     data, offsets = text_bytes(words)
     lengths = np.diff(offsets)
     each = -(-lengths // PART)
-    word = np.repeat(np.arange(len(lengths)), each)
-    number = np.arange(len(word)) - np.repeat(np.cumsum(each) - each, each)
-    sizes = np.minimum(PART, lengths[word] - number * PART)
-    order = np.argsort(-sizes, kind="stable")
-    word, sizes, starts = word[order], sizes[order], (offsets[word] + number * PART)[order]
-    places = starts[:, None] + np.arange(sizes[0] if len(sizes) else 0)
-    inside = np.arange(places.shape[1]) < sizes[:, None]
-    return Parts(np.where(inside, data[np.minimum(places, max(len(data) - 1, 0))], 0).astype(np.uint8), sizes, word)
-
-
-def _forward(parts: Parts, found: list[np.ndarray], p: np.ndarray) -> np.ndarray:
+    last = np.cumsum(each)
+    for start in range(0, int(each.sum()), BLOCK):
+        number = np.arange(start, min(start + BLOCK, last[-1]))
+        word = np.searchsorted(last, number, side="right")
+        number -= (last - each)[word]
+        sizes = np.minimum(PART, lengths[word] - number * PART)
+        order = np.argsort(-sizes, kind="stable")
+        word, sizes, starts = word[order], sizes[order], (offsets[word] + number * PART)[order]
+        places = starts[:, None] + np.arange(sizes[0])
+        inside = np.arange(places.shape[1]) < sizes[:, None]
+        yield Parts(np.where(inside, data[np.minimum(places, len(data) - 1)], 0).astype(np.uint8), sizes, word)
+
+
+def _forward(parts: Parts, found: dict[int, np.ndarray], p: np.ndarray) -> np.ndarray:
     """``sums[e]``: the probability of each part's first e bytes over all segmentations, for each language."""
     sums = np.zeros((parts.rows.shape[1] + 1, len(parts.sizes), p.shape[1]))
     sums[0] = 1
     for end in range(1, len(sums)):
         active = int(np.searchsorted(-parts.sizes, -end, side="right"))
-        for length in range(1, min(end, LONGEST_PIECE) + 1):
-            sums[end, :active] += sums[end - length, :active] * p[found[length - 1][:active, end - length]]
+        for length, numbers in found.items():
+            if length <= end:
+                sums[end, :active] += sums[end - length, :active] * p[numbers[:active, end - length]]
     return sums
 
 
+def _long_scores(words: list[np.ndarray], pieces: Pieces, p: np.ndarray) -> np.ndarray:
+    """Log probability of words of any length, longest first, in memory that doesn't grow with them.
+
+    The sums of the last bytes, as many as the longest piece has, are carried from step to
+    step. They are scaled as they shrink; long doubles hold their range in between.
+    """
+    reach, lengths = pieces.lengths[-1], np.array(pieces.lengths)
+    scores = np.zeros((len(words), p.shape[1]))
+    sums = np.zeros((len(words), reach + STEPS, p.shape[1]), np.longdouble)
+    sums[:, reach - 1] = 1
+    scale = np.zeros(scores.shape, np.longdouble)
+    for start in range(0, len(words[0]), STEPS):
+        words = [word for word in words if len(word) > start]
+        sums, scale = sums[:len(words)], scale[:len(words)]
+        known = min(reach - 1, start)  # bytes before the step in which a piece may begin
+        rows = np.zeros((len(words), reach - 1 + STEPS), np.uint8)
+        for row, word in zip(rows, words, strict=True):
+            part = word[start - known:start + STEPS]
+            row[reach - 1 - known:reach - 1 - known + len(part)] = part
+        found = pieces.find(rows, np.full(len(words), rows.shape[1]))
+        starts = np.arange(STEPS)[:, None] + reach - lengths
+        numbers = np.stack([found[length][:, starts[:, n]] for n, length in enumerate(pieces.lengths)], axis=2)
+        numbers[:, starts < reach - 1 - known] = pieces.count
+        for end in range(min(STEPS, len(words[0]) - start)):
+            sums[:, reach + end] = (sums[:, reach + end - lengths] * p[numbers[:, end]]).sum(axis=1)
+        last = np.array([min(STEPS, len(word) - start) for word in words])
+        top = sums[np.arange(len(words)), reach + last - 1]
+        scale += np.log(top)
+        scores[:len(words)] = scale
+        sums[:, :reach] = sums[:, STEPS:] / top[:, None]
+    return scores
+
+
 def word_scores(words: pa.Array, pieces: Pieces, p: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language. ``p`` has a row for each piece and a last row of zeros."""
     scores = np.zeros((len(words), p.shape[1]))
-    for start in range(0, len(words), BLOCK):
-        parts = _parts(words.slice(start, BLOCK))
-        sums = _forward(parts, pieces.find(parts.rows), p)
-        np.add.at(scores, parts.word + start, np.log(sums[parts.sizes, np.arange(len(parts.sizes))]))
+    data, offsets = text_bytes(words)
+    long = np.diff(offsets) > PART
+    short = np.flatnonzero(~long)
+    for parts in _parts(words.take(pa.array(short))):
+        sums = _forward(parts, pieces.find(parts.rows, parts.sizes), p)
+        scores[short[parts.word]] = np.log(sums[parts.sizes, np.arange(len(parts.sizes))])
+    order = np.flatnonzero(long)
+    order = order[np.argsort(-np.diff(offsets)[order], kind="stable")]
+    for start in range(0, len(order), STEPS):
+        group = order[start:start + STEPS]
+        scores[group] = _long_scores([data[offsets[n]:offsets[n + 1]] for n in group], pieces, p)
     return scores
 
 
 def expected_counts(words: pa.Array, weights: np.ndarray, pieces: Pieces, p: np.ndarray) -> np.ndarray:
-    """How often each language is expected to use each piece in ``weights[word, language]`` copies of the words."""
+    """How often each language is expected to use each piece in ``weights[word, language]`` copies of the words.
+
+    Of long words, the parts are counted one by one.
+    """
     counts = np.zeros((pieces.count + 1, p.shape[1]))
-    for start in range(0, len(words), BLOCK):
-        parts = _parts(words.slice(start, BLOCK))
-        found = pieces.find(parts.rows)
+    for parts in _parts(words):
+        found = pieces.find(parts.rows, parts.sizes)
         sums = _forward(parts, found, p)
         each = np.arange(len(parts.sizes))
         after = np.zeros_like(sums)
-        after[parts.sizes, each] = weights[parts.word + start] / sums[parts.sizes, each]
+        after[parts.sizes, each] = weights[parts.word] / sums[parts.sizes, each]
         for place in range(len(sums) - 2, -1, -1):
-            for length in range(1, min(LONGEST_PIECE, len(sums) - 1 - place) + 1):
+            for length, table in found.items():
+                if place + length >= len(sums):
+                    continue
                 active = int(np.searchsorted(-parts.sizes, -(place + length), side="right"))
-                numbers = found[length - 1][:active, place]
+                numbers = table[:active, place]
                 onward = p[numbers] * after[place + length, :active]
                 after[place, :active] += onward
                 used = sums[place, :active] * onward
