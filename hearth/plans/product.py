@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import instant, month_key, utc_day, week_key
@@ -187,6 +187,33 @@ SELECT CASE col WHEN 'view_bedrooms' THEN 1 WHEN 'view_bathrooms' THEN 2 WHEN 'v
 FROM l
 """
 
+def signup_dropout(spark: SparkSession, source: Catalog | str) -> DataFrame:
+    """Clients of each month that went through the signup steps in order, and the median hours from step to step.
+
+    A client reaches a step at its first event of that step since it reached the step before.
+    The month is that of the first step.
+    """
+    steps = F.filter(F.array(*[F.when(step_conditions()[column], F.lit(n)) for n, _, column in SIGNUP_STEPS]), lambda n: n.isNotNull())
+    rows = events(open_catalog(spark, source)).filter(_ev().isin(*FUNNEL_EVENTS)) \
+        .select("distinct_id", "ts", F.explode(steps).alias("step_order")).distinct()
+    client = Window.partitionBy("distinct_id")
+    for n, _, column in SIGNUP_STEPS:
+        since = F.lit(True) if n == 1 else F.col("ts") >= F.col(SIGNUP_STEPS[n - 2][2])
+        rows = rows.withColumn(column, F.min(F.when((F.col("step_order") == n) & since, F.col("ts"))).over(client))
+    reached = rows.groupBy("distinct_id").agg(*[F.first(column).alias(column) for *_, column in SIGNUP_STEPS]).where("view_bedrooms IS NOT NULL")
+    places = [F.struct(F.lit(n).alias("step_order"), F.lit(name).alias("step"), F.col(column).alias("at"),
+                       (F.col(SIGNUP_STEPS[n - 2][2]) if n > 1 else F.lit(None).cast("timestamp")).alias("before")) for n, name, column in SIGNUP_STEPS]
+    steps = reached.select(month_key("view_bedrooms").alias("month"), F.explode(F.array(*places)).alias("s")).select("month", "s.*")
+
+    users = steps.groupBy("month", "step_order", "step").agg(F.count("at").alias("users"))
+    first = users.where("step_order = 1").select("month", F.col("users").alias("first"))
+    hours = steps.where("at IS NOT NULL AND before IS NOT NULL") \
+        .withColumn("hours", (F.unix_micros("at") - F.unix_micros("before")) / 3_600_000_000)
+    median = exact_percentiles(hours, ["month", "step_order"], "hours", [0.5], ["median_hours"]).drop("_n")
+    return users.join(first, "month").join(median, ["month", "step_order"], "left") \
+        .select("month", "step_order", "step", "users", (100.0 * F.col("users") / F.col("first")).alias("pct_of_first"), "median_hours")
+
+
 # --- page load --------------------------------------------------------------
 
 LOAD_FRACTIONS = (0.25, 0.5, 0.75, 0.95)
