@@ -29,12 +29,13 @@ def remove_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     hashes = F.transform(F.split("text", "\n"), lambda x: F.when(line(x) != "", F.xxhash64(line(x))))
     lines = keep(rows.select(row, "site", F.posexplode(hashes).alias("place", "line")).where("line IS NOT NULL"), "line-hashes")
 
-    # A line on enough sites has as many occurrences; the others need no sketch.
-    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= least_sites).select("line")
-    spread = keep(lines.where("site IS NOT NULL").join(frequent, "line", "left_semi")
+    # One row for each line and site, however often a line stands there. Only lines with as many rows as sites are wanted need a sketch.
+    sites = keep(lines.where("site IS NOT NULL").groupBy("line", "site").agg(F.count("*").alias("n")), "line-sites")
+    frequent = sites.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= least_sites).select("line")
+    spread = keep(sites.join(frequent, "line", "left_semi")
                   .groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(sketch_bits))).alias("sites")), "line-spread")
     near = spread.where(F.abs(F.col("sites") - least_sites) <= margin * least_sites).select("line")
-    exact = lines.where("site IS NOT NULL").join(near, "line", "left_semi").select("line", "site").distinct() \
+    exact = sites.join(near, "line", "left_semi") \
         .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= least_sites)
     shared = spread.where(F.col("sites") > (1 + margin) * least_sites).select("line").union(exact.select("line"))
 
