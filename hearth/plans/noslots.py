@@ -16,6 +16,7 @@ from hearth.functions.filters import FilterSpec, as_spec, where
 from hearth.functions.jsonprops import request_items, visit_type
 from hearth.functions.numeric import pct, ratio, round_half_up
 from hearth.plans.dims import live_units, unknown_if_null
+from hearth.plans.product import SLOT_SEEKERS_WEEKLY_SQL, slot_seekers_weekly
 from hearth.sources.catalog import Catalog, open_catalog
 
 
@@ -228,8 +229,6 @@ def noslot_failure_rate_weekly(spark: SparkSession, source: Catalog | str) -> Da
     Both sides are already one row per week, so the full outer join is between
     two small per-week tables.
     """
-    from hearth.plans.product import slot_seekers_weekly
-
     cat = open_catalog(spark, source)
     noslot = noslot_incidents_weekly(spark, cat).select(
         "week", F.col("sub_incidents").alias("sub_noslot"), F.col("onetime_incidents").alias("onetime_noslot"))
@@ -245,6 +244,15 @@ def noslot_failure_rate_weekly(spark: SparkSession, source: Catalog | str) -> Da
         pct(z["onetime_noslot"], z["onetime_seekers"]).alias("onetime_failure_pct"))
 
 
+NOSLOT_FAILURE_RATE_WEEKLY_SQL = "WITH n AS (" + NOSLOT_INCIDENTS_WEEKLY_SQL + "), s AS (" + SLOT_SEEKERS_WEEKLY_SQL + """)
+SELECT week, coalesce(n.sub_incidents, 0) AS sub_noslot, coalesce(s.sub_incidents, 0) AS sub_seekers,
+       round(100.0::DOUBLE * coalesce(n.sub_incidents, 0) / nullif(s.sub_incidents, 0), 1) AS sub_failure_pct,
+       coalesce(n.onetime_incidents, 0) AS onetime_noslot, coalesce(s.onetime_incidents, 0) AS onetime_seekers,
+       round(100.0::DOUBLE * coalesce(n.onetime_incidents, 0) / nullif(s.onetime_incidents, 0), 1) AS onetime_failure_pct
+FROM n FULL JOIN s USING (week)
+"""
+
+
 def noslot_repeat_tries(spark: SparkSession, source: Catalog | str, filters: FilterSpec | None = None) -> DataFrame:
     """How often each unit looked in vain for a slot on one UTC day, and whether it booked a visit that day.
 

@@ -46,6 +46,20 @@ def test_signup_dropout_follows_each_client(spark, sf001):
         assert r.median_hours == (pytest.approx(median(hours[key]), abs=1e-9) if hours[key] else None)
 
 
+def test_approximate_percentiles_have_nearly_the_wanted_rank(spark, sf0001):
+    loads = defaultdict(list)
+    for row in product.page_loads(Catalog(spark, sf0001)).selectExpr("to_date(ts) AS day", "v").collect():
+        loads[row.day].append(row.v)
+    found = {r.date: r for r in product.page_load_daily_quantiles_approx(spark, sf0001).collect()}
+    assert found.keys() == loads.keys()
+    for day, values in loads.items():
+        row, values = found[day], sorted(values)
+        assert row["count"] == len(values) and row.avg_ms == pytest.approx(sum(values) / len(values), abs=0.51)
+        for p in (25, 50, 75, 95):
+            below, upto = (sum(v < row[f"p{p}"] for v in values), sum(v <= row[f"p{p}"] for v in values))
+            assert row[f"p{p}"] in values and below <= p / 100 * len(values) + 1 and upto >= p / 100 * len(values) - 1
+
+
 def test_history_keeps_other_dates(spark, sf0001, tmp_path):
     path, cat = str(tmp_path), Catalog(spark, sf0001)
     few = cat.with_tables(visit=cat.table("visit").where("visit_id % 2 = 0"))
