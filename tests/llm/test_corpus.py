@@ -17,7 +17,7 @@ from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
 from hearth.llm.mixing import mix_sources
 from hearth.llm.near_dedup import find_near_copies
-from hearth.llm.neighbours import deal_slices, nearest
+from hearth.llm.neighbours import CELL_ROWS, CrossPolytope, deal_slices, nearest
 from hearth.llm.quality import learn_quality, score_quality
 from hearth.llm.token_files import open_sequences, read_token_files, sequence, write_token_files
 
@@ -152,13 +152,14 @@ def test_quality_of_held_out_texts(spark, odd, nothing):
     assert score_quality(nothing, None).count() == 0
 
 
-def test_neighbours_against_all_products(spark):
+@pytest.mark.parametrize("whole_rows", [100, 4096])
+def test_neighbours_against_all_products(spark, whole_rows):
     x = RNG.normal(size=(1200, 24))
     x[50:90] = x[50]  # ties
     rows = [(n, v.tolist()) for n, v in enumerate(x)] + [(5000, None), (5001, [0.0] * 24), (5002, [float("nan")] * 24), (5003, [None] * 24), (5004, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {}
-    for r in nearest(vectors, F.col("vec_id") % 10 == 0, k=10, slice_rows=100).orderBy("query_id", "rank").collect():
+    for r in nearest(vectors, F.col("vec_id") % 10 == 0, k=10, whole_rows=whole_rows, slice_rows=100).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     hits = 0
     for q in range(0, 1200, 10):
@@ -172,9 +173,33 @@ def test_neighbours_against_all_products(spark):
     assert len(few) == 4 and nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_score_a_falling_share_of_larger_tables():
+    shares = []
+    for rows in (5_000, 20_000):
+        x = RNG.normal(size=(rows, 64))
+        bits = round(np.log2(rows / CELL_ROWS))
+        hashing, probes = CrossPolytope(64, 1, bits), int(np.ceil(0.65 * 2 ** (0.62 * bits)))
+        near = hashing.nearness(x, 0)
+        cells = hashing.part([n.argmax(axis=1) for n in near], 0) * hashing.cells[-1] + near[-1].argmax(axis=1)
+        joint = (near[0][:50, :, None] + near[1][:50, None, :]).reshape(50, -1)
+        order = np.argsort(-joint, axis=1)[:, :probes]
+        ranks = [np.argsort(np.argsort(-n[:50], axis=1), axis=1) for n in near]
+        known = set(map(tuple, hashing.places(probes)))
+        assert all((ranks[0][q, c // hashing.cells[1]], ranks[1][q, c % hashing.cells[1]]) in known for q in range(50) for c in order[q])
+        shares.append(np.mean([np.isin(cells, order[q]).mean() for q in range(50)]))
+    assert shares[1] < 0.75 * shares[0]
+
+
+def test_a_query_far_from_all_others_still_finds_its_share(spark):
+    x = np.vstack([np.r_[1.0, np.zeros(15)] + 1e-3 * RNG.normal(size=(600, 16)), -np.eye(16)[:1]])
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, F.col("vec_id") == 600, k=10, whole_rows=100).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == np.argsort(-(x[:600] @ x[600]))[:10].tolist()
+
+
 def test_queries_and_vectors_of_a_cell_meet_once_in_small_groups(spark):
     side = lambda n: spark.range(n).select(F.lit(0).cast("long").alias("part"), "id", F.array(F.col("id").cast("double")).alias("vector"))
-    asked, held = deal_slices(side(1000), side(500), np.array([1000]), np.array([500]), 100)
+    asked, held = deal_slices(side(1000), side(500), 100)
     group = ["part", "query_slice", "slice"]
     for rows in (asked, held):
         sizes = [r["count"] for r in rows.groupBy(*group).count().collect()]
