@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.storage import keep
 
-SLICES = 4096
+SLICES = 1536
 
 
 def word_count(text: Column) -> Column:
@@ -29,6 +29,16 @@ def letter_share(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(1 - others / F.nullif(F.length(text), F.lit(0)), F.lit(0.0)))
 
 
+def slice_of(key: Column) -> Column:
+    """The slice of a key: SLICES for each unit of its logarithm.
+
+    The logarithm of an exponential variable has a density of 1/e at most, whatever its
+    rate. So no slice is expected to hold more than 1 / (e * SLICES) of a source's
+    documents, for any mixture of quality weights.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * SLICES).cast("int")
+
+
 def source_targets(sources: DataFrame, weights: tuple[float, ...], budget: float, most_epochs: float) -> DataFrame:
     """Words to take from each source: shares of ``budget * all words`` by weight, the excess of capped ones reshared.
 
@@ -78,7 +88,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sized = keep(docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text).alias("size"),
         (-F.log(uniform) / (letter_share(text) if quality is None else quality)).alias("key"))
-        .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int")), "sized-documents")
+        .withColumn("slice", slice_of(F.col("key"))), "sized-documents")
 
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget, most_epochs)

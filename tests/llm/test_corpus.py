@@ -15,7 +15,7 @@ from hearth.llm.chat import format_conversations, read_conversations
 from hearth.llm.exact_dedup import find_copies, grow_directory
 from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
-from hearth.llm.mixing import mix_sources
+from hearth.llm.mixing import mix_sources, slice_of, source_targets
 from hearth.llm.near_dedup import find_near_copies
 from hearth.llm.neighbours import CELL_ROWS, CrossPolytope, deal_slices, nearest
 from hearth.llm.quality import learn_quality, score_quality
@@ -81,6 +81,30 @@ def test_mix_meets_targets_to_the_word(odd, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_source_targets_equal_resharing_by_hand(spark):
+    sizes = {"B": 40, "a": 1000, "b": 300, "é": 5, "": 700, None: 90}
+    weight = dict(zip([*sorted(s for s in sizes if s is not None), None], [3, 1, 2] * 2, strict=True))
+    target, left = {}, 1.5 * sum(sizes.values())
+    while True:  # sources over their cap take it, and the rest is shared anew
+        free = {s: left * w / sum(w for s, w in weight.items() if s not in target) for s, w in weight.items() if s not in target}
+        over = [s for s in free if free[s] > 2 * sizes[s]]
+        if not over:
+            break
+        for s in over:
+            target[s] = 2.0 * sizes[s]
+            left -= target[s]
+    found = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (3, 1, 2), 1.5, 2)
+    assert {r.source: r.target for r in found.collect()} == pytest.approx(target | free)
+
+
+def test_slices_of_keys_stay_small_for_any_quality(spark):
+    keys = spark.range(300_000).select((-F.log(F.rand(3)) / F.element_at(F.array(*map(F.lit, (0.05, 1.0, 1000.0))), (F.col("id") % 3 + 1).cast("int"))).alias("key"))
+    by_size = keys.groupBy(slice_of(F.col("key")).alias("slice")).agg(F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most"))
+    found = by_size.orderBy("slice").collect()
+    assert max(r.n for r in found) < 300_000 / 1000
+    assert all(a.most < b.least for a, b in zip(found, found[1:]))
+
+
 def test_near_copies_match_all_pairs(spark, odd, nothing):
     texts = [(n, " ".join(("edit%d" % n if m in range(n * 7 % 90, n * 7 % 90 + n % 4) else w) for m, w in enumerate(BASE.split()))) for n in range(60)]
     texts += [(100 + n, prose(80)) for n in range(20)] + [(200, None), (201, "  "), (202, "two words"), (203, "Two Words"), (204, "two words!")]
