@@ -13,14 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns a and b, in any direction, repeated or not. Rounds alternate
     between two steps until nothing changes: each node's larger neighbours, then its
-    smaller ones, are linked to the smallest neighbour instead. Nodes with very many
-    links are spread over tasks by the joins' skew handling.
+    smaller ones, are linked to the smallest neighbour instead. The smallest neighbours
+    are written before links are joined with them: Spark splits the links of a node with
+    very many over several tasks only if no aggregate stands between shuffle and join.
     """
     def hook(links: DataFrame, larger: bool) -> DataFrame:
         ends = links.select("a", "b")
         if larger:
             ends = ends.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = ends.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        least = keep(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
         moved = ends.join(least, "a")
         if larger:
             return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

@@ -160,10 +160,11 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
                  .select("node", "row.id", "row.text_key", "bands"), "shingle-set-nodes")
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # What joins on buckets is written first, so that Spark can split the members of a very large one over tasks.
+    shared = keep(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
     members = keep(members.join(shared, "bucket"), "bucket-members")
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    centres = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    centres = keep(members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre")), "bucket-centres")
     stars = members.join(centres, "bucket").where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
 
     wanted = nodes.join(central, "node", "left_semi").select("node", F.col("id").alias("_id"), F.col("text_key").alias("_key"))
@@ -175,8 +176,8 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     # Buckets with several components may hide more links. Members outside a bucket's largest component look for them.
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n")) \
-        .where("groups > 1 AND n > 2")
+    largest = keep(groups.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"))
+                   .where("groups > 1 AND n > 2"), "mixed-buckets")
     open_nodes = keep(placed.join(largest, "bucket").groupBy("node", "component").agg(F.max(F.col("component") != F.col("largest")).alias("asks")), "open-nodes")
     open_sets = sets.join(open_nodes, "node")
     counts = np.zeros(COUNTERS, np.int64)
