@@ -22,7 +22,8 @@ from hearth.plans.product import ONE_TIME_SCOPE, PLAN_LABELS
 from hearth.session import source_dir
 from hearth.sources.catalog import Catalog, open_catalog
 from hearth.sources.schemas import SCHEMAS
-from hearth.streaming.events import TYPED_COLUMNS, typed_columns
+from hearth.streaming.compaction import read_event_batches
+from hearth.streaming.events import typed_columns
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,23 +53,31 @@ def _workdir(spark: SparkSession, source: Catalog | str, name: str, out_dir: str
     return out_dir or source_dir(spark, name, open_catalog(spark, source))
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """The earliest arrival of each uuid, and the times of the first and the latest batch that had it."""
+    first = F.struct("received_at", *[c for c in rows.columns if c not in ("uuid", "received_at")])
+    return rows.withColumn("batch_time", F.current_timestamp()).groupBy("uuid").agg(
+        F.min(first).alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+
+
+NEW = "since = until"  # holds for a uuid in the first batch that has it
+
+
 # --- typed event table ------------------------------------------------------
 
 def stream_event_table(spark: SparkSession, source: Catalog | str, out_dir: str | None = None,
                        once: bool = True):
     """Continuously append new uuids to ``out_dir/table``, partitioned by micro-batch and event_date.
 
-    The state holds each uuid's earliest arrival and the times of the first and the
-    latest batch that had it. Only rows that are new in a batch are written, to a
-    folder of that batch, so that a repeated batch replaces its own rows.
+    Only rows that are new in a batch are written, to a folder of that batch, so that a
+    repeated batch replaces its own rows. :mod:`hearth.streaming.compaction` reads the
+    table and merges its files.
     """
     base = _workdir(spark, source, "product_event_stream", out_dir)
-    typed = event_stream(spark, source).select(*typed_columns(), F.current_timestamp().alias("batch_time"))
-    first = F.min(F.struct("received_at", *[c for c in TYPED_COLUMNS if c not in ("uuid", "received_at")]))
-    seen = typed.groupBy("uuid").agg(first.alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+    seen = _first_arrivals(event_stream(spark, source).select(*typed_columns()))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.where("since = until").select("uuid", "first.*").hint("rebalance", F.col("event_date"))
+        (batch.where(NEW).select("uuid", "first.*").hint("rebalance", F.col("event_date"))
          .write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/table/batch={batch_id}"))
 
     return base, _run(seen.writeStream.outputMode("update").foreachBatch(append), f"{base}/checkpoint", once)
@@ -78,7 +87,7 @@ def product_event_stream_ingest(spark: SparkSession, source: Catalog | str,
                                 out_dir: str | None = None) -> DataFrame:
     """Run the streaming ingest until the available input is processed; return the table."""
     base, _ = stream_event_table(spark, source, out_dir, once=True)
-    return spark.read.parquet(f"{base}/table").select(*TYPED_COLUMNS)
+    return read_event_batches(spark, base)
 
 
 # --- keyed result tables ----------------------------------------------------
@@ -128,18 +137,27 @@ def login_rate_daily_stream(spark: SparkSession, source: Catalog | str, out_dir:
 
 
 def stream_slot_seekers(spark: SparkSession, source: Catalog | str, out_dir: str | None = None, once: bool = True):
-    """Weekly slot-seeking attempts maintained from the event stream (uuid counted once)."""
+    """Weekly slot-seeking attempts maintained from the event stream, each uuid counted once by its earliest arrival.
+
+    A batch adds the attempts that are new in it to the result before it.
+    """
     base = _workdir(spark, source, "slot_seekers_weekly", out_dir)
-    ev = event_stream(spark, source)
     p = parse_properties(F.col("properties"))
     onetime = (F.col("event") == "view") & (p["scope"] == ONE_TIME_SCOPE)
     sub = (F.col("event") == "click") & p["label"].isin(*PLAN_LABELS)
-    rows = (ev.filter(onetime | sub).select("uuid", "ts", onetime.alias("is_onetime"))
-            .dropDuplicates(["uuid"]))
-    counts = rows.groupBy(week_key("ts").alias("week")).agg(
-        F.count_if("is_onetime").alias("onetime_incidents"), F.count_if(~F.col("is_onetime")).alias("sub_incidents"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(keyed_sink(f"{base}/table"))
-    return base, _run(writer, f"{base}/checkpoint", once)
+    kind = F.when(onetime, F.lit("onetime")).otherwise(F.lit("sub")).alias("kind")
+    seen = _first_arrivals(event_stream(spark, source).filter(onetime | sub).select("uuid", "received_at", "ts", "distinct_id", kind))
+    write = keyed_sink(f"{base}/table")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(NEW).select(week_key("first.ts").alias("week"), *[
+            (F.col("first.kind") == kind).cast("bigint").alias(f"{kind}_incidents") for kind in ("onetime", "sub")])
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(f"{base}/table/turn={(batch_id - 1) % 2}")
+            counts = counts.unionByName(before.drop("batch"))
+        write(counts.groupBy("week").agg(*[F.sum(c).alias(c) for c in ("onetime_incidents", "sub_incidents")]), batch_id)
+
+    return base, _run(seen.writeStream.outputMode("update").foreachBatch(add), f"{base}/checkpoint", once)
 
 
 def slot_seekers_weekly_stream(spark: SparkSession, source: Catalog | str, out_dir: str | None = None) -> DataFrame:
