@@ -10,6 +10,7 @@ so every KPI built from the same catalog shares scans in one plan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,6 +54,7 @@ class Catalog:
         self.schemas = dict(schemas or SCHEMAS)
         self.validate = validate
         self._frames: dict[str, DataFrame] = {}
+        self._from_folder: set[str] = set()
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -65,14 +67,28 @@ class Catalog:
                 df = self.readers[name](self.spark)
             else:
                 df = self.spark.read.parquet(self.path(name))
-            declared = self.schemas.get(name)
-            if declared is not None:
-                if self.validate:
-                    validate_schema(name, df.schema, declared)
-                df = df.select(*[df[f.name].cast(f.dataType) for f in declared.fields])
-            self._frames[name] = df
+                self._from_folder.add(name)
+            self._frames[name] = self._declared(name, df)
         return self._frames[name]
 
+    def _declared(self, name: str, df: DataFrame) -> DataFrame:
+        declared = self.schemas.get(name)
+        if declared is None:
+            return df
+        if self.validate:
+            validate_schema(name, df.schema, declared)
+        return df.select(*[df[f.name].cast(f.dataType) for f in declared.fields])
+
+    def files(self, name: str) -> list[str] | None:
+        """The files of a table that lies in the folder; None for a table from elsewhere."""
+        df = self.table(name)
+        return sorted(map(unquote, df.inputFiles())) if name in self._from_folder else None
+
+    def with_files(self, name: str, files: list[str]) -> "Catalog":
+        """A catalog like this one that reads only these files of a table in the folder."""
+        part = self.spark.read.option("basePath", self.root).parquet(*files)
+        return self.with_tables(**{name: self._declared(name, part)})
+
     def has(self, name: str) -> bool:
         """Whether ``name`` was registered or has a reader of its own; the folder isn't searched."""
         return name in self._frames or name in self.readers
@@ -81,11 +97,13 @@ class Catalog:
         """A catalog like this one that has ``tables`` instead of its own of these names."""
         other = Catalog(self.spark, self.root, readers=self.readers, schemas=self.schemas, validate=self.validate)
         other._frames = self._frames | tables
+        other._from_folder = self._from_folder - tables.keys()
         return other
 
     def register(self, name: str, df: DataFrame) -> None:
         """Use ``df`` as table ``name`` (derived inputs, fixtures)."""
         self._frames[name] = df
+        self._from_folder.discard(name)
 
     __getitem__ = table
 

@@ -7,7 +7,7 @@ day as partition column, and the few properties the KPIs read, parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import utc_day
@@ -53,17 +53,33 @@ def with_event_table(spark: SparkSession, source: Catalog | str, table_path: str
 def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> int:
     """Append newly seen uuids to the event table at ``table_path``, partitioned by event_date.
 
-    Uuids already in the table are skipped, so re-running over input that was
-    loaded before adds nothing. Returns the number of rows appended.
+    Source files that an earlier run loaded aren't opened again; their names are kept in
+    the table's folder. They are noted last: a run that stops before reads its files once
+    more, and uuids already in the table are skipped. Returns the number of rows appended.
     """
-    # Appending no rows makes the table if it isn't there.
-    spark.createDataFrame([], TYPED_SCHEMA).write.mode("append").partitionBy("event_date").parquet(table_path)
-    table = event_table(spark, table_path)
-    before = table.count()
-    fresh = typed_events(spark, source).join(table.select("uuid"), "uuid", "left_anti")
+    cat, loaded = open_catalog(spark, source), f"{table_path}/_loaded_files"
+    # Appending no rows makes the tables if they aren't there.
+    for path, schema, day in ((table_path, TYPED_SCHEMA, ["event_date"]), (loaded, "file string", [])):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*day).parquet(path)
+    files = cat.files("product_event")
+    if files is not None:
+        known = {row.file for row in spark.read.schema("file string").parquet(loaded).collect()}
+        files = [file for file in files if file not in known]
+        if not files:
+            return 0
+        cat = cat.with_files("product_event", files)
+    appended = Observation()
+    fresh = typed_events(spark, cat).join(event_table(spark, table_path).select("uuid"), "uuid", "left_anti").observe(appended, F.count("*").alias("rows"))
     # Rebalancing gives each day few files, and splits a day that is too large for one task.
     fresh.hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(table_path)
-    return event_table(spark, table_path).count() - before
+    if files:
+        spark.createDataFrame([(file,) for file in files], "file string").coalesce(1).write.mode("append").parquet(loaded)
+    return appended.get["rows"]
+
+
+def event_table_path(spark: SparkSession, cat: Catalog) -> str:
+    """Where the event table of a catalog's log lies unless another place is named."""
+    return source_dir(spark, "product_event_table", cat)
 
 
 def product_event_ingest(spark: SparkSession, source: Catalog | str, table_path: str | None = None) -> DataFrame:
@@ -72,8 +88,9 @@ def product_event_ingest(spark: SparkSession, source: Catalog | str, table_path:
     Without ``table_path`` the table lies in the shared folder, under a name made
     from the source's location: a later call adds only what is new.
     """
-    path = table_path or source_dir(spark, "product_event_table", open_catalog(spark, source))
-    load_event_table(spark, source, path)
+    cat = open_catalog(spark, source)
+    path = table_path or event_table_path(spark, cat)
+    load_event_table(spark, cat, path)
     return event_table(spark, path)
 
 

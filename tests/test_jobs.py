@@ -134,6 +134,19 @@ def test_plans_avoid_nested_loops_and_python(spark, sf0001, fn):
         assert bad not in plan, bad
 
 
+def test_a_second_load_opens_only_new_files(spark, sf0001, tmp_path):
+    table, half = _split_event_log(sf0001, str(tmp_path / "src"))
+    log, path = f"{tmp_path}/src/product_event.parquet", str(tmp_path / "typed")
+    first = events.load_event_table(spark, str(tmp_path / "src"), path)
+    pq.write_table(table.slice(0, 0), f"{log}/part-0.parquet")  # emptied for the test: it must not be opened again
+    pq.write_table(table.slice(half - 100), f"{log}/part 1.parquet")
+    second = events.load_event_table(spark, str(tmp_path / "src"), path)
+    assert events.load_event_table(spark, str(tmp_path / "src"), path) == 0
+    expected = events.typed_events(spark, sf0001)
+    assert 0 < first < first + second == expected.count()
+    assert not diff(rows_of_spark(events.event_table(spark, path), expected.columns), rows_of_spark(expected, expected.columns))
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = visits.visit_duration_histogram(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(status" in plan or "PushedFilters: [IsNotNull(net_duration)" in plan \
