@@ -29,7 +29,7 @@ from hearth.session import shared_dir
 from hearth.sources.catalog import Catalog, open_catalog
 from hearth.sources.schemas import SCHEMAS
 from hearth.sources.sinks import write_csv, write_json, write_manifest
-from hearth.streaming.events import event_table_path, load_event_table, with_event_table
+from hearth.streaming.events import typed_columns
 
 DONE = ("FINISHED", "COMPLETED")
 
@@ -137,22 +137,22 @@ def document(parts: dict[str, DataFrame]) -> DataFrame:
     return first
 
 
-def _with_typed_events(spark: SparkSession, cat: Catalog, table_path: str) -> Catalog:
-    """The catalog with the typed event table, brought up to date; unchanged if the event log can't be loaded."""
+def with_parsed_log(cat: Catalog) -> tuple[Catalog, DataFrame | None]:
+    """The catalog with the whole event log parsed once and kept on the executors' disks, and the kept rows.
+
+    Unlike the typed event table, it has every arrival of an event id: the datasets choose
+    between them as they do in the log. A log that can't be read leaves the catalog as it is.
+    """
     try:
-        load_event_table(spark, cat, table_path)
-        return with_event_table(spark, cat, table_path)
+        rows = cat.table("product_event").select(*typed_columns()).persist(StorageLevel.DISK_ONLY)
     except Exception:  # each product-event dataset then fails, and is reported, on its own
-        return cat
-
+        return cat, None
+    return cat.with_tables(typed_event=rows), rows
 
-def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str, as_of: dt.datetime | None = None,
-                event_table: str | None = None) -> list[tuple[str, int | None, bool]]:
-    """Recompute and write every dataset; returns (dataset, row_count, written) per dataset.
 
-    With ``event_table``, the path of a typed event table, new events are loaded into it
-    first, and all product-event datasets are computed from there: the log is parsed once.
-    """
+def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str,
+                as_of: dt.datetime | None = None) -> list[tuple[str, int | None, bool]]:
+    """Recompute and write every dataset; returns (dataset, row_count, written) per dataset."""
     run_time = as_of or dt.datetime.now(dt.timezone.utc)
     cat = open_catalog(spark, source)
     relational = [name for name in SCHEMAS if name != "product_event"]
@@ -162,8 +162,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str, as_of:
         write_csv(quality.source_profile(spark, cat), f"{out_dir}/_source_profile.csv")
     except Exception:  # an event log that can't be read must not stop the relational datasets
         write_csv(quality.source_profile(spark, cat, relational), f"{out_dir}/_source_profile.csv")
-    if event_table:
-        cat = _with_typed_events(spark, cat, event_table)
+    cat, log = with_parsed_log(cat)
     report: list[tuple[str, int | None, bool]] = []
     parts = {name for members in DOCUMENTS.values() for name in members.values()}
     kept: dict[str, DataFrame] = {}
@@ -188,7 +187,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str, as_of:
         for name, members in DOCUMENTS.items():
             write_json(document({part: kept[dataset] for part, dataset in members.items()}), f"{out_dir}/{name}.json")
     finally:
-        for cached in kept.values():
+        for cached in [*kept.values(), *([] if log is None else [log])]:
             cached.unpersist()
     write_manifest(spark, f"{out_dir}/last_updated.json", run_time)
     return report
@@ -197,9 +196,7 @@ def refresh_all(spark: SparkSession, source: Catalog | str, out_dir: str, as_of:
 def kpi_daily_refresh(spark: SparkSession, source: Catalog | str, out_dir: str | None = None,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Run the refresh into ``out_dir`` (default: a new folder under the shared checkpoint
-    directory) and return one row per dataset. Events go through the table of
-    :func:`hearth.streaming.events.product_event_ingest`."""
-    cat = open_catalog(spark, source)
+    directory) and return one row per dataset."""
     target = out_dir or shared_dir(spark, "hearth", "refresh", _uuid.uuid4().hex)
-    report = refresh_all(spark, cat, target, as_of, event_table_path(spark, cat))
+    report = refresh_all(spark, source, target, as_of)
     return spark.createDataFrame(report, "dataset string, row_count bigint, written boolean")

@@ -46,7 +46,11 @@ def event_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def with_event_table(spark: SparkSession, source: Catalog | str, table_path: str) -> Catalog:
-    """The catalog ``source``, with the typed event table in place of the raw log for all product-event KPIs."""
+    """The catalog ``source``, with the typed event table in place of the raw log for all product-event KPIs.
+
+    An event id that arrived again with other content counts by its first arrival alone,
+    so KPIs can then differ from those of the log.
+    """
     return open_catalog(spark, source).with_tables(typed_event=event_table(spark, table_path))
 
 
@@ -77,11 +81,6 @@ def load_event_table(spark: SparkSession, source: Catalog | str, table_path: str
     return appended.get["rows"]
 
 
-def event_table_path(spark: SparkSession, cat: Catalog) -> str:
-    """Where the event table of a catalog's log lies unless another place is named."""
-    return source_dir(spark, "product_event_table", cat)
-
-
 def product_event_ingest(spark: SparkSession, source: Catalog | str, table_path: str | None = None) -> DataFrame:
     """Load the product event log into the typed event table and return the table.
 
@@ -89,7 +88,7 @@ def product_event_ingest(spark: SparkSession, source: Catalog | str, table_path:
     from the source's location: a later call adds only what is new.
     """
     cat = open_catalog(spark, source)
-    path = table_path or event_table_path(spark, cat)
+    path = table_path or source_dir(spark, "product_event_table", cat)
     load_event_table(spark, cat, path)
     return event_table(spark, path)
 

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all
+from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all, with_parsed_log
 from hearth.oracle import diff, rows_of_spark
 from hearth.plans import extracts, funnel, noslots, product, quality, ratings, visits
 from hearth.sources.catalog import Catalog, SchemaMismatch
+from hearth.sources.schemas import SCHEMAS
 from hearth.streaming import events, kpis
+from tests.fixtures import catalog, ts
 
 
 def _split_event_log(src_root, dst_root):
@@ -134,6 +136,18 @@ def test_plans_avoid_nested_loops_and_python(spark, sf0001, fn):
         assert bad not in plan, bad
 
 
+def test_the_parsed_log_keeps_every_arrival(spark):
+    seen = '{"scope": "one-time-calendar"}'
+    rows = [("a", "view", ts("2026-01-05 10:00"), ts("2026-01-05 10:01"), "u", "{}"),  # the same id, first seen as another event
+            ("a", "view", ts("2026-01-12 10:00"), ts("2026-01-12 10:01"), "u", seen), ("b", "view", ts("2026-01-05 11:00"), ts("2026-01-05 11:01"), "v", seen)]
+    columns = ["uuid", "event", "ts", "received_at", "distinct_id", "properties"]
+    log = catalog(spark, product_event=[tuple(dict(zip(columns, row))[c] for c in SCHEMAS["product_event"].names) for row in rows])
+    parsed, kept = with_parsed_log(log)
+    weeks = [rows_of_spark(df, df.columns) for df in (product.slot_seekers_weekly(spark, cat) for cat in (log, parsed))]
+    kept.unpersist()
+    assert weeks[0] == weeks[1] and len(weeks[0]) == 2
+
+
 def test_a_second_load_opens_only_new_files(spark, sf0001, tmp_path):
     table, half = _split_event_log(sf0001, str(tmp_path / "src"))
     log, path = f"{tmp_path}/src/product_event.parquet", str(tmp_path / "typed")
