@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hearth.llm.alignment import align_tokenizers, byte_letters
+from hearth.llm.alignment import align_documents, align_tokenizers, byte_letters
 from hearth.llm.divergence import audit_sources
 from hearth.llm.secrets import find_secrets
 
@@ -114,6 +114,12 @@ def test_alignment_equals_whole_texts_compared_token_by_token(spark):
     assert found == dict(enumerate(plain_alignment(texts)))
 
 
+def test_aligned_slices_hold_few_megabytes(spark):
+    docs = spark.range(8).selectExpr("id", "repeat(' some words', 100000) AS text").coalesce(1)
+    sizes = align_documents(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).groupBy("slice").count().collect()
+    assert sum(r["count"] for r in sizes) == 8 and max(r["count"] for r in sizes) <= 4  # of 1.1 MB each
+
+
 def docs_column():
     from pyspark.sql import functions as F
 
