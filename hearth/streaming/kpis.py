@@ -99,7 +99,7 @@ def keyed_sink(path: str):
     the result before it, and the number of files never grows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+        batch.withColumn("batch", F.lit(batch_id)).repartition(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
     return write
 
 

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all, with_parsed_log
@@ -189,3 +190,13 @@ def test_keyed_stream_goes_on_and_keeps_few_files(spark, sf0001, tmp_path):
 def test_seekers_scan_the_log_once_for_their_kinds_of_event(spark, sf0001, fn):
     plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "In(event, [click,view])" in plan
+
+
+def test_keyed_results_are_computed_in_as_many_tasks_as_before_they_are_written(spark, tmp_path):
+    def tasks(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    kpis.keyed_sink(str(tmp_path))(spark.range(0, 8, 1, 8).mapInPandas(tasks, "id long, task long"), 0)
+    assert spark.read.parquet(str(tmp_path)).select("task").distinct().count() == 8
+    assert len([*tmp_path.glob("turn=0/part-*")]) == 1
