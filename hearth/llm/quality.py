@@ -1,7 +1,7 @@
 """Document quality by Bradley-Terry ranking.
 
 A document's worth is a weighted sum of features of its text. The weights are
-learned from pairs of a preferred and a rejected document, by logistic loss on the
+learned from all pairs of a preferred and a rejected document, by logistic loss on the
 difference of their features. A quantile of the learned worths separates the two.
 """
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.llm.storage import keep
 from hearth.llm.words import in_slices, split_words, text_bytes
 
 #: Kinds of bytes: each ASCII character that is no letter or digit by itself, then digits, capitals, small letters, the rest.
@@ -25,6 +26,8 @@ for _n, _bytes in enumerate((range(48, 58), range(65, 91), range(97, 123), range
     KINDS[list(_bytes)] = len(_SINGLE) + _n
 N_KINDS = len(_SINGLE) + 4
 N_FEATURES = N_KINDS + 5
+#: Cells for each unit of worth.
+CELLS = 8
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -53,47 +56,95 @@ class QualityModel(NamedTuple):
     border: float
 
 
-def fit_pairs(better: np.ndarray, worse: np.ndarray, pairs: int = 60_000, ridge: float = 1e-3, seed: int = 5) -> np.ndarray:
-    """Weights w that make ``sigmoid(w @ (better - worse))`` likely over random pairs, by Newton's method."""
-    draw = np.random.default_rng(seed)
-    x = better[draw.integers(len(better), size=pairs)] - worse[draw.integers(len(worse), size=pairs)]
-    w = np.zeros(x.shape[1])
+def _feature_rows(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
+
+
+def _cells(rows: DataFrame, w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, numbers of cells of equal worth, and the count and summed features of the documents in each cell."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _feature_rows(batch)
+            keys, group = np.unique(np.column_stack([batch.column("label").to_numpy(), np.floor(x @ w * CELLS)]).astype(np.int64), axis=0, return_inverse=True)
+            order = np.argsort(group.ravel(), kind="stable")
+            counts = np.bincount(group.ravel(), minlength=len(keys))
+            sums = np.add.reduceat(x[order], np.cumsum(counts) - counts) if len(x) else x
+            yield pa.record_batch({"label": pa.array(keys[:, 0]), "cell": pa.array(keys[:, 1]), "n": pa.array(counts), "x": pa.array(list(sums), pa.list_(pa.float64()))})
+
+    cells = rows.mapInArrow(add, "label long, cell long, n long, x array<double>").groupBy("label", "cell") \
+        .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("x")[k]) for k in range(N_FEATURES)]).alias("x")).orderBy("label", "cell").toPandas()
+    return cells["label"].to_numpy(), cells["cell"].to_numpy(), cells["n"].to_numpy(float), np.array(cells["x"].tolist()).reshape(-1, N_FEATURES)
+
+
+def fit_pairs(rows: DataFrame, ridge: float = 1e-3) -> np.ndarray | None:
+    """Weights w that make ``sigmoid(w @ (better - worse))`` likely over all pairs, by Newton's method.
+
+    A document meets the other kind cell by cell: documents of nearly the same worth count
+    with their mean worth, so the work grows with the documents and not with the pairs.
+    ``rows`` has label and features. None if either kind is missing.
+    """
+    w = np.zeros(N_FEATURES)
     for _ in range(12):
-        miss = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ miss / pairs - ridge * w
-        curve = (x * (miss * (1 - miss))[:, None]).T @ x / pairs + ridge * np.eye(len(w))
-        w = w + np.linalg.solve(curve, slope)
+        label, cell, n, x = _cells(rows, w)
+        good, bad = label == 1, label == 0
+        if not (good.any() and bad.any()):
+            return None
+        worth = x @ w / n
+        pairs = n[good].sum() * n[bad].sum()
+        miss = 1 / (1 + np.exp(np.clip(worth[good][:, None] - worth[bad], -30, 30)))
+        slope = (x[good].T @ (miss @ n[bad]) - x[bad].T @ (n[good] @ miss)) / pairs - ridge * w
+        bend = miss * (1 - miss)
+        each = np.zeros(len(n))
+        each[good], each[bad] = bend @ n[bad] / pairs, n[good] @ bend / pairs
+        bends = [(cell[kind], each[kind]) for kind in (bad, good)]
+
+        def squares(batches: Iterator[pa.RecordBatch], w: np.ndarray = w, bends: list = bends) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((N_FEATURES, N_FEATURES))
+            for batch in batches:
+                x = _feature_rows(batch)
+                bad, good = (np.interp(np.floor(x @ w * CELLS), *kind) for kind in bends)
+                total += (x * np.where(batch.column("label").to_numpy() == 1, good, bad)[:, None]).T @ x
+            yield pa.record_batch({"total": pa.array([total.ravel()], pa.list_(pa.float64()))})
+
+        own = sum(np.array(row.total) for row in rows.mapInArrow(squares, "total array<double>").collect()).reshape(N_FEATURES, N_FEATURES)
+        cross = x[good].T @ bend @ x[bad] / pairs
+        step = np.linalg.solve(own - cross - cross.T + ridge * np.eye(N_FEATURES), slope)
+        w = w + step
+        if np.abs(step).max() < 1e-6:
+            break
     return w
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", *, most_rows: int = 12_000) -> QualityModel | None:
-    """Learn from about ``most_rows`` labelled documents, chosen by a hash of the id.
+                  label_column: str = "quality") -> QualityModel | None:
+    """Learn from all labelled documents.
 
     Label 1 marks preferred and 0 rejected documents; other labels are left out.
-    The driver gets the features of the sample, not its texts. None if either kind
-    is missing.
+    Features are computed once and kept in the shared folder; the driver gets sums of
+    them. None if either kind is missing.
     """
-    marked = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("label"))
-    rate = most_rows / max(marked.count(), 1)
-    drawn = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / float(1 << 30)
-    rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).where(drawn < rate) \
-        .join(marked.where(drawn < rate), "_id").select("label", "text")
+    marked = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 4 << 20):
-            yield pa.record_batch({"label": batch.column("label"), "features": pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float64()))})
+            yield pa.record_batch({"id": batch.column("id"), "features": pa.array(list(text_features(batch.column("text")).astype(np.float32)), pa.list_(pa.float32()))})
 
-    sample = rows.mapInArrow(features, "label int, features array<double>").toPandas()
-    if sample["label"].nunique() < 2:
+    # The features are joined with the labels, as they are shorter than the texts.
+    measured = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(features, "id long, features array<float>")
+    rows = keep(measured.join(marked, "id").select("label", "features"), "quality-features")
+    weights = fit_pairs(rows)
+    if weights is None:
         return None
-    x, good = np.array(sample["features"].tolist()), sample["label"].to_numpy() == 1
-    order = np.lexsort(x.T)  # the same pairs whatever order the tasks end in
-    x, good = x[order], good[order]
-    weights = fit_pairs(x[good], x[~good])
-    worth = np.sort(x @ weights)
-    n = int((~good).sum())
-    return QualityModel(weights, float(worth[n - 1] + worth[n]) / 2)
+
+    def worths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"worth": pa.array(_feature_rows(batch) @ weights)})
+
+    total, rejected = rows.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    # The worths on both sides of the border, if as many documents are below it as are rejected.
+    sides = [(rejected - 0.5) / total, (rejected + 0.5) / total]
+    border = rows.mapInArrow(worths, "worth double").agg(F.percentile_approx("worth", sides, 1_000_000)).first()[0]
+    return QualityModel(weights, sum(border) / 2)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_column: str = "doc_id", text_column: str = "text", *,

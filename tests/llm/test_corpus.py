@@ -176,6 +176,13 @@ def test_quality_of_held_out_texts(spark, odd, nothing):
     assert score_quality(nothing, None).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    """The one rejected document among 30,000 labelled ones counts."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id = 77, '| | | |', concat('plain words ', id)) AS text")
+    model = learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id != 77) AS quality"))
+    assert [r.doc_id for r in score_quality(docs, model).where("predicted = 0").collect()] == [77]
+
+
 @pytest.mark.parametrize("whole_rows", [100, 4096])
 def test_neighbours_against_all_products(spark, whole_rows):
     x = RNG.normal(size=(1200, 24))
