@@ -77,8 +77,16 @@ def stream_event_table(spark: SparkSession, source: Catalog | str, out_dir: str
     seen = _first_arrivals(event_stream(spark, source).select(*typed_columns()))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.where(NEW).select("uuid", "first.*").hint("rebalance", F.col("event_date"))
-         .write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/table/batch={batch_id}"))
+        # Streams with state run without adaptive execution, and rebalancing does nothing without it:
+        # every task would then write a file for every day.
+        conf = batch.sparkSession.conf
+        before = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            (batch.where(NEW).select("uuid", "first.*").hint("rebalance", F.col("event_date"))
+             .write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/table/batch={batch_id}"))
+        finally:
+            conf.set("spark.sql.adaptive.enabled", before)
 
     return base, _run(seen.writeStream.outputMode("update").foreachBatch(append), f"{base}/checkpoint", once)
 

@@ -45,6 +45,11 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, sf0001, tmp_pat
     assert not diff(rows_of_spark(final, cols), rows_of_spark(batch, cols))
 
 
+def test_stream_ingest_writes_one_file_for_a_small_day(spark, sf0001, tmp_path):
+    table = kpis.product_event_stream_ingest(spark, sf0001, str(tmp_path))
+    assert len(table.inputFiles()) == table.select("event_date").distinct().count() > 100
+
+
 def test_streaming_kpis_equal_batch(spark, sf0001, tmp_path):
     stream = kpis.login_rate_daily_stream(spark, sf0001, str(tmp_path / "login"))
     batch = product.login_rate_daily(spark, sf0001)
