@@ -7,7 +7,7 @@ day as partition column, and the few properties the KPIs read, parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.calendar import utc_day
@@ -22,13 +22,16 @@ TYPED_SCHEMA = ("uuid string, event string, ts timestamp, received_at timestamp,
                 "scope string, label string, is_test string, country string, value double")
 
 
-def typed_columns() -> list[Column]:
-    """Typed event columns computed from the raw columns (works on batch and streaming frames)."""
-    p = parse_properties(F.col("properties"))
-    return [F.col("uuid"), F.col("event"), F.col("ts"), F.col("received_at"), F.col("distinct_id"),
-            utc_day("ts").alias("event_date"), p["scope"].alias("scope"), p["label"].alias("label"),
-            p["isTest"].alias("is_test"), p["$geoip_country_code"].alias("country"),
-            number_or_null(p["value"]).alias("value")]
+def typed(log: DataFrame) -> DataFrame:
+    """The log's rows with typed event columns instead of their properties (works on batch and streaming frames).
+
+    The properties are parsed in a step before, as Spark would parse them again for each column that reads them.
+    """
+    p = F.col("properties")
+    return log.withColumn("properties", parse_properties(p)).select(
+        "uuid", "event", "ts", "received_at", "distinct_id", utc_day("ts").alias("event_date"),
+        p["scope"].alias("scope"), p["label"].alias("label"), p["isTest"].alias("is_test"),
+        p["$geoip_country_code"].alias("country"), number_or_null(p["value"]).alias("value"))
 
 
 def typed_events(spark: SparkSession, source: Catalog | str) -> DataFrame:
@@ -36,9 +39,9 @@ def typed_events(spark: SparkSession, source: Catalog | str) -> DataFrame:
 
     Rows are typed before the shuffle, so that no raw JSON moves.
     """
-    typed = open_catalog(spark, source).table("product_event").select(*typed_columns())
+    rows = typed(open_catalog(spark, source).table("product_event"))
     first = F.min(F.struct("received_at", *[c for c in TYPED_COLUMNS if c not in ("uuid", "received_at")]))
-    return typed.groupBy("uuid").agg(first.alias("first")).select("uuid", "first.*").select(*TYPED_COLUMNS)
+    return rows.groupBy("uuid").agg(first.alias("first")).select("uuid", "first.*").select(*TYPED_COLUMNS)
 
 
 def event_table(spark: SparkSession, table_path: str) -> DataFrame:

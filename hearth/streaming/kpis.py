@@ -23,7 +23,7 @@ from hearth.session import source_dir
 from hearth.sources.catalog import Catalog, open_catalog
 from hearth.sources.schemas import SCHEMAS
 from hearth.streaming.compaction import read_event_batches
-from hearth.streaming.events import typed_columns
+from hearth.streaming.events import typed
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -74,7 +74,7 @@ def stream_event_table(spark: SparkSession, source: Catalog | str, out_dir: str
     table and merges its files.
     """
     base = _workdir(spark, source, "product_event_stream", out_dir)
-    seen = _first_arrivals(event_stream(spark, source).select(*typed_columns()))
+    seen = _first_arrivals(typed(event_stream(spark, source)))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # Streams with state run without adaptive execution, and rebalancing does nothing without it:

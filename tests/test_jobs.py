@@ -154,6 +154,11 @@ def test_the_parsed_log_keeps_every_arrival(spark):
     assert weeks[0] == weeks[1] and len(weeks[0]) == 2
 
 
+def test_properties_are_parsed_once_for_all_typed_columns(spark, sf0001):
+    plan = events.typed(Catalog(spark, sf0001).table("product_event"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 2  # one expression that names the parsed text twice
+
+
 def test_a_second_load_opens_only_new_files(spark, sf0001, tmp_path):
     table, half = _split_event_log(sf0001, str(tmp_path / "src"))
     log, path = f"{tmp_path}/src/product_event.parquet", str(tmp_path / "typed")
