@@ -69,19 +69,21 @@ WHERE v.status IN ('FINISHED','COMPLETED','PENDING','CANCELLED')
 """
 
 
+def unit_visit_months(cat: Catalog, filters: FilterSpec | None = None) -> DataFrame:
+    """Visits of each unit and month: counts by status, and the prices and minutes of finished or completed ones."""
+    s, timed = F.col("status"), _done() & (F.col("net_duration") > 0)
+    return (visits_in_scope(cat, filters).groupBy("unit_id", month_key("visit_date").alias("visit_month")).agg(
+        F.count_if(_done()).alias("fc"), F.count_if(s == "FINISHED").alias("fin"), F.count_if(s == "COMPLETED").alias("comp"),
+        F.count_if(s == "PENDING").alias("pend"), F.count_if(s == "CANCELLED").alias("canc"),
+        F.sum(F.when(_done(), F.col("final_price"))).alias("price"),
+        F.sum(F.when(timed, F.col("net_duration") * 60.0)).alias("mins"), F.count_if(timed).alias("timed")))
+
+
 def visit_monthly(spark: SparkSession, source: Catalog | str,
                   filters: FilterSpec | None = None) -> DataFrame:
     """Per visit month: counts, completion percentage, mean duration in minutes."""
     cat = open_catalog(spark, source)
-    timed = _done() & (F.col("net_duration") > 0)
-    per_unit = (visits_in_scope(cat, filters)
-                .withColumn("visit_month", month_key("visit_date"))
-                .groupBy("unit_id", "visit_month").agg(
-                    F.count_if(_done()).alias("fc"),
-                    F.count_if(F.col("status") == "PENDING").alias("pend"),
-                    F.count_if(F.col("status") == "CANCELLED").alias("canc"),
-                    F.sum(F.when(timed, F.col("net_duration") * 60.0)).alias("mins"),
-                    F.count_if(timed).alias("timed")))
+    per_unit = unit_visit_months(cat, filters)
     joined = per_unit.join(live_units(cat, filters).select("unit_id"), "unit_id")
     out = joined.groupBy("visit_month").agg(
         F.sum("fc").alias("finished_completed"), F.sum("pend").alias("pending"),
@@ -142,25 +144,24 @@ WHERE t.entity_type = 'task' AND t.title IS NOT NULL
 """
 
 
-def _visit_task_pairs(cat: Catalog, filters: FilterSpec | None) -> DataFrame:
-    """Visits with their task count k; a visit weighs max(k, 1) in pair averages."""
-    visits = visits_in_scope(cat, filters).select("visit_id", "unit_id", "visit_date", "final_price", "status",
-                                                   "net_duration")
-    return (visits.join(_tasks_per_visit(cat, False).select("visit_id", "tasks"), "visit_id", "left")
-            .withColumn("tasks", F.coalesce(F.col("tasks"), F.lit(0)))
-            .withColumn("weight", F.greatest(F.col("tasks"), F.lit(1))))
+def unit_chore_months(cat: Catalog, filters: FilterSpec | None = None) -> DataFrame:
+    """Visits and tasks of each unit and month; a visit with k tasks weighs max(k, 1) in price averages."""
+    visits = visits_in_scope(cat, filters).select("visit_id", "unit_id", "visit_date", "final_price")
+    pairs = (visits.join(_tasks_per_visit(cat, False), "visit_id", "left")
+             .withColumn("tasks", F.coalesce(F.col("tasks"), F.lit(0)))
+             .withColumn("weight", F.greatest(F.col("tasks"), F.lit(1))))
+    return pairs.groupBy("unit_id", month_key("visit_date").alias("visit_month")).agg(
+        F.sum("tasks").alias("tasks"), F.count("*").alias("visits"),
+        F.sum(F.col("final_price") * F.col("weight")).alias("wprice"),
+        F.sum(F.when(F.col("final_price").isNotNull(), F.col("weight"))).alias("wcount"),
+        F.sum("task_price").alias("amount"))
 
 
 def chores_monthly(spark: SparkSession, source: Catalog | str,
                    filters: FilterSpec | None = None) -> DataFrame:
     """Per visit month: tasks per visit and the task-weighted mean USD visit price."""
     cat = open_catalog(spark, source)
-    priced = F.col("final_price").isNotNull()
-    per_unit = (_visit_task_pairs(cat, filters).withColumn("visit_month", month_key("visit_date"))
-                .groupBy("unit_id", "visit_month").agg(
-                    F.sum("tasks").alias("tasks"), F.count("*").alias("visits"),
-                    F.sum(F.col("final_price") * F.col("weight")).alias("wprice"),
-                    F.sum(F.when(priced, F.col("weight"))).alias("wcount")))
+    per_unit = unit_chore_months(cat, filters)
     joined = per_unit.join(live_units(cat, filters).select("unit_id", "currency"), "unit_id")
     out = joined.groupBy("visit_month").agg(
         F.sum("tasks").alias("tasks"), F.sum("visits").alias("visits"),
@@ -414,7 +415,8 @@ def cancellations(cat: Catalog, filters: FilterSpec | None = None) -> DataFrame:
     from hearth.functions.text import RESCHEDULE_TYPES
 
     return (visits_in_scope(cat, filters, None)
-            .filter(F.col("cancel_type").isNotNull() & ~F.col("cancel_type").isin(*RESCHEDULE_TYPES)))
+            .filter(F.col("cancel_type").isNotNull() & ~F.col("cancel_type").isin(*RESCHEDULE_TYPES))
+            .select("unit_id", "visit_date", "cancel_type", "cancel_comments", "final_price"))
 
 
 def cancellations_by_category_source(spark: SparkSession, source: Catalog | str,

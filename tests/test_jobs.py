@@ -9,13 +9,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all, with_parsed_log
+from hearth.jobs.refresh import DOCUMENTS, kpi_daily_refresh, refresh_all, shared_steps, with_parsed_log
 from hearth.oracle import diff, rows_of_spark
 from hearth.plans import extracts, funnel, noslots, product, quality, ratings, visits
 from hearth.sources.catalog import Catalog, SchemaMismatch
 from hearth.sources.schemas import SCHEMAS
 from hearth.streaming import events, kpis
-from tests.fixtures import catalog, ts
+from tests.fixtures import SITES, catalog, ts
 
 
 def _split_event_log(src_root, dst_root):
@@ -210,3 +210,27 @@ def test_keyed_results_are_computed_in_as_many_tasks_as_before_they_are_written(
     kpis.keyed_sink(str(tmp_path))(spark.range(0, 8, 1, 8).mapInPandas(tasks, "id long, task long"), 0)
     assert spark.read.parquet(str(tmp_path)).select("task").distinct().count() == 8
     assert len([*tmp_path.glob("turn=0/part-*")]) == 1
+
+
+def test_datasets_that_begin_alike_read_the_shared_steps(spark):
+    day = ts("2026-01-05 10:00")
+    visits_made = [(1, 10, "FINISHED", day, day, 50.0, 2.0, None, None, None), (1, 10, "FINISHED", day, day, 50.0, 2.0, None, None, None),
+                   (2, 10, "CANCELLED", None, day, None, None, 7, "ADMIN_FREE_CANCELLATION", "bug "), (3, None, "COMPLETED", day, None, 20.0, None, 7, None, None)]
+    rows = dict(site=SITES, unit=[(10, 1, None, None), (11, 2, "North", "CHURN")], visit=visits_made,
+                visit_task=[(1, 1, 5, "task", None, 3.0), (2, None, 5, "task", "Iron", None)],
+                review=[(1, 1, 5.0, None, "", "fine", None), (2, 2, None, 4.0, "good", None, day)],
+                noslot_event=[(1, 10, day, 30.0, None), (2, 10, None, None, '[{"frequency": "every-day"}]'), (2, None, day, 0.0, "[")])
+    plain, cat = catalog(spark, **rows), catalog(spark, **rows)
+    shared = [step.persist() for step in shared_steps(cat)]
+    for build in (visits.visit_monthly, visits.chores_monthly, visits.cancellations_monthly_category, visits.cancellations_monthly_app_admin,
+                  visits.cancellations_by_category_source, ratings.ratings_summary, ratings.ratings_monthly, ratings.review_sentiment_counts,
+                  noslots.noslot_summary, noslots.noslot_monthly, noslots.noslot_incidents_weekly, noslots.noslot_cube_monthly,
+                  extracts.visit_cube_monthly, extracts.chores_cube_monthly, extracts.ratings_cube_monthly,
+                  product.slot_seekers_monthly, product.slot_seekers_weekly, product.page_load_daily_quantiles):
+        result = build(spark, cat)
+        leaves = result._jdf.queryExecution().withCachedData().collectLeaves()
+        assert {leaves.apply(n).nodeName().split()[0] for n in range(leaves.size())} == {"InMemoryRelation"}, build.__name__
+        expected = build(spark, plain)
+        assert not diff(rows_of_spark(result, expected.columns), rows_of_spark(expected, expected.columns)), build.__name__
+    for step in shared:
+        step.unpersist()
