@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearth.functions.calendar import month_key
 from hearth.functions.filters import FilterSpec, as_spec
 from hearth.functions.money import usd
-from hearth.functions.numeric import pct, ratio, round_half_up
+from hearth.functions.numeric import pct, ratio, round_half_up, rows_print
 from hearth.plans.dims import DONE_STATUSES, VISIT_STATUSES, live_units, visits_in_scope
 from hearth.sources.catalog import Catalog, open_catalog
 
@@ -70,13 +70,15 @@ WHERE v.status IN ('FINISHED','COMPLETED','PENDING','CANCELLED')
 
 
 def unit_visit_months(cat: Catalog, filters: FilterSpec | None = None) -> DataFrame:
-    """Visits of each unit and month: counts by status, and the prices and minutes of finished or completed ones."""
+    """Visits of each unit and month: counts by status, prices and minutes of finished or completed ones, and ``rows``,
+    which changes with any of the visits."""
     s, timed = F.col("status"), _done() & (F.col("net_duration") > 0)
     return (visits_in_scope(cat, filters).groupBy("unit_id", month_key("visit_date").alias("visit_month")).agg(
         F.count_if(_done()).alias("fc"), F.count_if(s == "FINISHED").alias("fin"), F.count_if(s == "COMPLETED").alias("comp"),
         F.count_if(s == "PENDING").alias("pend"), F.count_if(s == "CANCELLED").alias("canc"),
         F.sum(F.when(_done(), F.col("final_price"))).alias("price"),
-        F.sum(F.when(timed, F.col("net_duration") * 60.0)).alias("mins"), F.count_if(timed).alias("timed")))
+        F.sum(F.when(timed, F.col("net_duration") * 60.0)).alias("mins"), F.count_if(timed).alias("timed"),
+        rows_print("visit_id", "status", "final_price", "net_duration").alias("rows")))
 
 
 def visit_monthly(spark: SparkSession, source: Catalog | str,
@@ -119,7 +121,8 @@ def _tasks_per_visit(cat: Catalog, catalogued_only: bool) -> DataFrame:
     tasks = cat.table("visit_task").filter(F.col("entity_type") == "task")
     if catalogued_only:
         tasks = tasks.filter(F.col("title").isNotNull())
-    return tasks.groupBy("visit_id").agg(F.count("*").alias("tasks"), F.sum("price").alias("task_price"))
+    return tasks.groupBy("visit_id").agg(F.count("*").alias("tasks"), F.sum("price").alias("task_price"),
+                                         rows_print("id", "price").alias("task_rows"))
 
 
 def chores_summary(spark: SparkSession, source: Catalog | str, filters: FilterSpec | None = None,
@@ -145,8 +148,11 @@ WHERE t.entity_type = 'task' AND t.title IS NOT NULL
 
 
 def unit_chore_months(cat: Catalog, filters: FilterSpec | None = None) -> DataFrame:
-    """Visits and tasks of each unit and month; a visit with k tasks weighs max(k, 1) in price averages."""
-    visits = visits_in_scope(cat, filters).select("visit_id", "unit_id", "visit_date", "final_price")
+    """Visits and tasks of each unit and month, and ``rows``, which changes with any of them.
+
+    A visit with k tasks weighs max(k, 1) in price averages.
+    """
+    visits = visits_in_scope(cat, filters).select("visit_id", "unit_id", "visit_date", "status", "final_price")
     pairs = (visits.join(_tasks_per_visit(cat, False), "visit_id", "left")
              .withColumn("tasks", F.coalesce(F.col("tasks"), F.lit(0)))
              .withColumn("weight", F.greatest(F.col("tasks"), F.lit(1))))
@@ -154,7 +160,7 @@ def unit_chore_months(cat: Catalog, filters: FilterSpec | None = None) -> DataFr
         F.sum("tasks").alias("tasks"), F.count("*").alias("visits"),
         F.sum(F.col("final_price") * F.col("weight")).alias("wprice"),
         F.sum(F.when(F.col("final_price").isNotNull(), F.col("weight"))).alias("wcount"),
-        F.sum("task_price").alias("amount"))
+        F.sum("task_price").alias("amount"), rows_print("visit_id", "status", "final_price", "task_rows").alias("rows"))
 
 
 def chores_monthly(spark: SparkSession, source: Catalog | str,

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.functions.sql import register_sql_functions, sql_functions
-from hearth.jobs.cubes import CUBES, read_cube, refresh_cubes
+from hearth.jobs.cubes import CUBES, fingerprints, read_cube, refresh_cubes
 from hearth.oracle import diff, rows_of_spark
 from hearth.plans import visits
+from hearth.plans.dims import live_units
 from hearth.sources.catalog import Catalog
 from hearth.sources.splits import even_ranges, merge_ranges, range_predicates, source_read_splits
+from tests.fixtures import SITES, catalog, ts
 
 
 def files(out):
@@ -49,6 +51,31 @@ def test_one_new_visit_rewrites_only_its_month(spark, sf0001, tmp_path):
     assert_full(spark, shrunk, out)
 
 
+@pytest.mark.parametrize("name", ["visit_cube_monthly", "chores_cube_monthly", "ratings_cube_monthly"])
+def test_fingerprints_and_cube_come_from_the_same_sums(spark, sf0001, name):
+    cat, cube = Catalog(spark, sf0001), CUBES[name]
+    kept = [step.persist() for step in (live_units(cat), cube.unit_months(cat))]
+    for result in (fingerprints(cat, cube), cube.build(spark, cat)):
+        leaves = result._jdf.queryExecution().withCachedData().collectLeaves()
+        assert {leaves.apply(n).nodeName().split()[0] for n in range(leaves.size())} == {"InMemoryRelation"}
+    for step in kept:
+        step.unpersist()
+
+
+def test_fingerprints_see_repeated_rows_but_none_without_month_or_unit(spark):
+    march = ts("2026-03-05 10:00")
+    made = (1, 10, "FINISHED", march, march, 50.0, 2.0, None, None, None)
+
+    def prints(*more):
+        cat = catalog(spark, site=SITES, unit=[(10, 1, None, None)], visit=[made, *more], visit_task=[(1, 1, 5, "task", None, None)])
+        return [rows_of_spark(fingerprints(cat, CUBES[name]), ["month", "print"]) for name in ("visit_cube_monthly", "chores_cube_monthly")]
+
+    once = prints()
+    assert all(len(rows) == 1 for rows in once)
+    assert prints((2, 10, "FINISHED", None, march, 5.0, 2.0, None, None, None), (3, None, "FINISHED", march, march, 5.0, 2.0, None, None, None)) == once
+    assert all(a != b for a, b in zip(once, prints(made), strict=True))
+
+
 @pytest.mark.parametrize("keys", [
     [2 ** n for n in range(60)], [5] * 900 + [*range(1000, 1100)], [*range(500)] + [1 << 50], [7], [], [3] * 50 + [4] * 50 + [9] * 900, [-5, None, 0, 5]], ids=str)
 def test_even_ranges(spark, keys):
