op5_nearest_neighbours: turn vectors in cache-sized batches and keep their precision

Symptom: Naming the cells of the vectors took the most time of the search, and single-precision vectors were written and shuffled at twice their size.
Evidence: On the smallest input (under 0.01 GB) the query took 2033 CPU seconds a GB (JVM 1297, Python 680), shuffled 54 MB and wrote 0.09 GB; the slowest stage named the cells.
Fix: The Hadamard transform adds long runs of memory for 1024 vectors at a time, with the same sums as before, and single-precision vectors stay so until they are scored.
Effect: at 0.6 GB of input CPU 428 -> 295 s, shuffle 0.57 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 5302 -> 4057 s, shuffle 15.95 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.82 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 512 -> 445 MB; with hot keys, at 0.6 GB of input CPU 274 -> 309 s, shuffle 0.46 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -21,22 +21,27 @@ from pyspark.sql import functions as F
 from hearth.llm.storage import keep
 
 CELL_ROWS = 50
+HASHED_ROWS = 1024  # vectors turned at once: few enough for the processor's cache
 COUNTERS = 1 << 18
 _FOUND = "query_id long, vec_id long, score double"
-_HELD = "part long, fine int, id long, vector array<double>"
-_ASKED = "part long, fine array<int>, id long, vector array<double>"
 _GROUP = ["part", "query_slice", "slice"]
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """The orthonormal Hadamard transform of each row; rows have a power of two of columns."""
+    """The orthonormal Hadamard transform of each row; rows have a power of two of columns.
+
+    It works on columns that lie together in memory, so that every step adds long runs of numbers.
+    """
     rows, size = x.shape
-    half = 1
+    x, half = np.ascontiguousarray(x.T), 1
     while half < size:
-        pairs = x.reshape(rows, -1, 2, half)
-        x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(rows, size)
+        pairs = x.reshape(-1, 2, half * rows)
+        x = np.empty_like(x)
+        sums = x.reshape(pairs.shape)
+        np.add(pairs[:, 0], pairs[:, 1], out=sums[:, 0])
+        np.subtract(pairs[:, 0], pairs[:, 1], out=sums[:, 1])
         half *= 2
-    return x / np.sqrt(size)
+    return x.T / np.sqrt(size)
 
 
 class CrossPolytope:
@@ -173,8 +178,10 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.
     """
     spark = vectors.sparkSession
+    # Single-precision vectors are stored and shuffled as they are; all arithmetic is in double precision.
+    kind = "array<float>" if vectors.select(vector_column).dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.where(usable(F.col(vector_column))).select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), queries.alias("asks"))
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"), queries.alias("asks"))
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -193,8 +200,8 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     hashing = spark.sparkContext.broadcast(CrossPolytope(sizes["size"], tables, bits))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in (whole.slice(n, HASHED_ROWS) for n in range(0, whole.num_rows, HASHED_ROWS)):
                 x = _matrix(batch.column("vector"))
                 for table in range(tables):
                     axes = [near.argmax(axis=1) for near in hashing.value.nearness(x, table)]
@@ -204,7 +211,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
         """Small batches of queries, with the place of a query in its batch, the part and the part's cells of each visit."""
         places = hashing.value.places(probes)
-        at_once = max(1, min(1024, (1 << 22) // len(places)))
+        at_once = max(1, min(HASHED_ROWS, (1 << 22) // len(places)))
         for whole in batches:
             for batch in (whole.slice(n, at_once) for n in range(0, whole.num_rows, at_once)):
                 x = _matrix(batch.column("vector"))
@@ -230,8 +237,9 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
             query = pa.array(query)
             yield pa.record_batch({"part": pa.array(part), "fine": fine, "id": batch.column("id").take(query), "vector": batch.column("vector").take(query)})
 
-    placed = keep(rows.select("id", "vector").mapInArrow(place, _HELD), "vector-cells")
-    found = keep(best_of(asking.mapInArrow(ask, _ASKED), placed, k, slice_rows, asking.mapInArrow(visited_parts, "part long")), "nearest")
+    placed = keep(rows.select("id", "vector").mapInArrow(place, f"part long, fine int, id long, vector {kind}"), "vector-cells")
+    asked = asking.mapInArrow(ask, f"part long, fine array<int>, id long, vector {kind}")
+    found = keep(best_of(asked, placed, k, slice_rows, asking.mapInArrow(visited_parts, "part long")), "nearest")
     served = found.where(F.col("rank") == k).select("query_id")
     unserved = asking.join(served.withColumnRenamed("query_id", "id"), "id", "left_anti")
     if unserved.isEmpty():

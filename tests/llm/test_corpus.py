@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies, keep_known_languages
+from hearth.llm import neighbours
 from hearth.llm.byte_bpe import PATTERN, Vocabulary, decode_documents, encode_documents, round_trip_digests
 from hearth.llm.chat import format_conversations, read_conversations
 from hearth.llm.exact_dedup import find_copies, grow_directory
@@ -17,8 +18,9 @@ from hearth.llm.language import identify_languages, learn_languages
 from hearth.llm.line_dedup import remove_shared_lines
 from hearth.llm.mixing import mix_sources, slice_of, source_targets
 from hearth.llm.near_dedup import find_near_copies
-from hearth.llm.neighbours import CELL_ROWS, CrossPolytope, deal_slices, nearest
+from hearth.llm.neighbours import CELL_ROWS, CrossPolytope, deal_slices, hadamard, nearest
 from hearth.llm.quality import learn_quality, score_quality
+from hearth.llm.storage import keep
 from hearth.llm.token_files import open_sequences, read_token_files, sequence, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -204,6 +206,25 @@ def test_neighbours_against_all_products(spark, whole_rows):
     assert len(few) == 4 and nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_single_precision_vectors_are_stored_as_they_are_and_found_alike(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "keep", lambda df, name: stored.append(dict(df.dtypes).get("vector")) or keep(df, name))
+    x = np.random.default_rng(2).normal(size=(300, 12)).astype(np.float32)
+    rows = [(n, v.tolist()) for n, v in enumerate(x)] + [(7, x[8].tolist()), (900, None), (901, []), (902, [None] * 12)]
+    single = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    double = single.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    found = [sorted(map(str, nearest(vectors, F.col("vec_id") % 10 == 0, k=5, whole_rows=100).collect())) for vectors in (single, double)]
+    assert found[0] == found[1] and len(found[0]) == 150
+    assert stored == ["array<float>", None, "array<double>", None]
+
+
+def test_the_hadamard_transform_of_each_row():
+    x = np.random.default_rng(2).normal(size=(5, 8))
+    signs = np.array([[(-1) ** (i & j).bit_count() for j in range(8)] for i in range(8)])
+    before = x.copy()
+    assert np.allclose(hadamard(x), x @ signs / np.sqrt(8)) and (x == before).all()
+
+
 def test_queries_score_a_falling_share_of_larger_tables():
     shares = []
     for rows in (5_000, 20_000):
